@@ -94,3 +94,20 @@ FROM (
     UNION ALL SELECT target_table, 'order_status', count(*) - count(order_status) FROM current_sales GROUP BY 1
 )
 """
+
+# Delivered columns (other than batch_id) against the declared sales columns, by name and type.
+CHECK_SCHEMA_SQL = """
+WITH observed AS (
+    SELECT column_name AS subject,
+           CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+                WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(column_type) END AS observed
+    FROM (DESCRIBE order_feed) WHERE column_name <> 'batch_id'
+), expected AS (
+    SELECT column_name AS subject, data_type AS expected FROM column_specs WHERE table_name = 'sales'
+)
+SELECT 'order_feed' AS target_table, 'schema' AS check_name, coalesce(o.subject, e.subject) AS subject,
+       coalesce(o.observed, 'missing') AS observed, coalesce(e.expected, 'extra') AS expected,
+       coalesce(o.observed = e.expected, false) AS passed
+FROM observed o FULL OUTER JOIN expected e ON o.subject = e.subject
+"""

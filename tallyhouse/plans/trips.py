@@ -124,3 +124,46 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# The nine flattened leaves, selected straight from the nested records.
+_FLAT_LEAVES = """
+    driver_ID AS {driver_id}, customer_id, COORDINATES AS {coordinates},
+    transactionRecord.transaction_id AS {transaction_id},
+    transactionRecord.createdAt AS {created_at},
+    transactionRecord.trip_info.trip_id AS {trip_id},
+    transactionRecord.trip_info.pricing.base_fare AS {base_fare},
+    transactionRecord.trip_info.pricing.route_data.route_name AS {route_name},
+    transactionRecord.trip_info.pricing.route_data.segments AS {segments}
+"""
+
+FLATTEN_STRUCTS_SQL = "SELECT " + _FLAT_LEAVES.format(
+    driver_id="driver_ID", coordinates="COORDINATES",
+    transaction_id="transactionRecord_transaction_id", created_at="transactionRecord_createdAt",
+    trip_id="transactionRecord_trip_info_trip_id", base_fare="transactionRecord_trip_info_pricing_base_fare",
+    route_name="transactionRecord_trip_info_pricing_route_data_route_name",
+    segments="transactionRecord_trip_info_pricing_route_data_segments") + " FROM trip_records"
+
+FLATTEN_SNAKE_CASE_SQL = "SELECT " + _FLAT_LEAVES.format(
+    driver_id="driver_id", coordinates="coordinates",
+    transaction_id="transaction_record_transaction_id", created_at="transaction_record_created_at",
+    trip_id="transaction_record_trip_info_trip_id", base_fare="transaction_record_trip_info_pricing_base_fare",
+    route_name="transaction_record_trip_info_pricing_route_data_route_name",
+    segments="transaction_record_trip_info_pricing_route_data_segments") + " FROM trip_records"
+
+RENAME_SNAKE_CASE_SQL = """
+SELECT driver_ID AS driver_id, customer_id, transactionRecord AS transaction_record, COORDINATES AS coordinates
+FROM trip_records
+"""
+
+# Null a value when the first 8 hex digits of md5('42:null:<column>:<payload_id>') fall below 0.1 * 2^32.
+INJECT_NULLS_SQL = """
+SELECT payload_id,
+       CASE WHEN ('0x' || substr(md5('42:null:source_file:' || payload_id), 1, 8))::BIGINT >= 429496730
+            THEN source_file END AS source_file,
+       CASE WHEN ('0x' || substr(md5('42:null:received_at:' || payload_id), 1, 8))::BIGINT >= 429496730
+            THEN received_at END AS received_at,
+       CASE WHEN ('0x' || substr(md5('42:null:payload:' || payload_id), 1, 8))::BIGINT >= 429496730
+            THEN payload END AS payload
+FROM trip_payloads
+"""

@@ -31,3 +31,7 @@ def run_order_feed_stream_landing(spark: SparkSession, source_dir: str) -> DataF
     with job_lock():
         stream = parquet_stream(spark, source_dir, "order_feed.parquet")
         return land_stream(stream, f"{base}/table", f"{base}/checkpoint")
+
+
+# The landing table holds exactly the delivered rows.
+ORDER_FEED_STREAM_LANDING_SQL = "SELECT * FROM order_feed"

@@ -60,3 +60,13 @@ def run_monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     with job_lock():
         feed = parquet_stream(spark, source_dir, "order_feed.parquet")
         return keep_monthly_totals(feed, committed, small, f"{base}/totals", f"{base}/checkpoint")
+
+
+# Monthly totals over every row of a committed batch (superseded batches included: the stream
+# counts rows as they arrive).
+MONTHLY_SALES_STREAM_SQL = """
+SELECT timezone('UTC', date_trunc('month', timezone('UTC', f.order_date))) AS month,
+       sum(f.amount::DECIMAL(18,2))::DOUBLE AS total_sales
+FROM order_feed f JOIN (SELECT batch_id FROM load_batches WHERE committed_at IS NOT NULL) b USING (batch_id)
+GROUP BY 1 ORDER BY 1 ASC NULLS LAST
+"""
