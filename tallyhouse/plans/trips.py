@@ -19,11 +19,11 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.naming import snake_case_col
 from tallyhouse.operators.flatten import (flatten_snake_case, flatten_structs, flattened_column_list,
-                                          rename_snake_case)
+                                          flattened_columns, rename_snake_case)
 from tallyhouse.session import build_session, job_lock, state_dir
 from tallyhouse.sources.generator import inject_nulls
-from tallyhouse.sources.json_records import ingest_records
-from tallyhouse.sources.raw import column_specs, read_table, table_path
+from tallyhouse.sources.json_records import classify_records, ingest_records
+from tallyhouse.sources.raw import column_specs, read_parquet_or_empty, read_table, table_path
 from tallyhouse.sources.schemas import declared_schema
 
 
@@ -97,13 +97,38 @@ def flatten_payloads(payloads: DataFrame, schema: T.StructType) -> tuple[DataFra
     return flatten_snake_case(valid), quarantine
 
 
+def classify_payloads(payloads: DataFrame, schema: T.StructType) -> DataFrame:
+    """Every payload once: ``outcome`` plus the flat columns (valid) or the text and reason (quarantine)."""
+    return flatten_snake_case(classify_records(payloads, "payload", schema, ["payload_id"]))
+
+
+def write_classified(payloads: DataFrame, schema: T.StructType, path: str) -> None:
+    """Store valid rows and quarantined messages in one pass, partitioned by ``outcome``."""
+    (classify_payloads(payloads, schema).write.mode("overwrite").option("compression", "zstd")
+        .partitionBy("outcome").parquet(path))
+
+
+def flat_columns(schema: T.StructType) -> list[str]:
+    return ["payload_id"] + [name for _, name, _ in flattened_columns(schema)]
+
+
+def read_classified(spark: SparkSession, path: str, schema: T.StructType, outcome: str) -> DataFrame:
+    """Read one outcome back: the flat table (``valid``) or the quarantine (``quarantine``)."""
+    empty = spark.createDataFrame([], "payload_id bigint, payload string")
+    stored = classify_payloads(empty, schema).schema
+    rows = read_parquet_or_empty(spark, path, stored).where(F.col("outcome") == outcome)
+    if outcome == "valid":
+        return rows.select(*flat_columns(schema))
+    return rows.select("payload_id", "payload", "reason")
+
+
 def run_trip_json_ingest_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Parse, quarantine, flatten and write; returns the flat table as written."""
-    base = state_dir(spark, "trip-json-flat", source_dir)
-    flat, quarantine = flatten_payloads(trip_payloads(spark, source_dir), trip_schema(spark, source_dir))
+    """Parse, quarantine, flatten and write in one pass; returns the flat table as written."""
+    path = state_dir(spark, "trip-json-flat", source_dir)
+    schema = trip_schema(spark, source_dir)
     with job_lock():
-        quarantine.write.mode("overwrite").option("compression", "zstd").parquet(f"{base}/quarantine")
-        return write_flat_table(flat, f"{base}/flat")
+        write_classified(trip_payloads(spark, source_dir), schema, path)
+    return read_classified(spark, path, schema, "valid")
 
 
 def run_inject_nulls(spark: SparkSession, source_dir: str, probability: float = 0.1, seed: int = 42) -> DataFrame:

@@ -16,6 +16,8 @@ import threading
 from pyspark.sql import SparkSession
 
 _LOCK = threading.Lock()
+# Version of the on-disk layout of job state; a new layout never reads state written by an old one.
+STATE_LAYOUT = "v2"
 _LOCAL_DIRS: dict[str, str] = {}
 
 
@@ -62,7 +64,7 @@ def state_dir(spark: SparkSession, purpose: str, source: str) -> str:
     where the previous run stopped instead of loading anything twice.
     """
     key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/tallyhouse/{purpose}/{key}"
+    return f"{shared_dir(spark)}/tallyhouse/{STATE_LAYOUT}/{purpose}/{key}"
 
 
 def job_lock() -> threading.Lock:

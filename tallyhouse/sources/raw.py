@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tallyhouse.sources.schemas import SALES_COLUMNS
 
@@ -29,3 +31,13 @@ def load_batches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_specs(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "column_specs")
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet folder with ``schema``; a folder not written yet reads as an empty table."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import job_lock, state_dir
+from tallyhouse.sources.raw import read_parquet_or_empty
 from tallyhouse.streaming.sources import parquet_stream
 
 
@@ -23,7 +24,7 @@ def land_stream(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(table)
+    return read_parquet_or_empty(stream.sparkSession, table, stream.schema)
 
 
 def run_order_feed_stream_landing(spark: SparkSession, source_dir: str) -> DataFrame:

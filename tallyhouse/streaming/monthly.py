@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.functions.money import cents_sum
 from tallyhouse.functions.times import utc_month_start
 from tallyhouse.operators.joins import has_at_most, maybe_broadcast
 from tallyhouse.session import job_lock, state_dir
-from tallyhouse.sources.raw import load_batches
+from tallyhouse.sources.raw import load_batches, read_parquet_or_empty
 from tallyhouse.streaming.sources import parquet_stream
 
 
@@ -46,7 +47,7 @@ def keep_monthly_totals(feed: DataFrame, committed: DataFrame, small: bool, tabl
 
 
 def latest_totals(spark: SparkSession, table: str) -> DataFrame:
-    written = spark.read.schema("month timestamp, total_sales double, batch long").parquet(table)
+    written = read_parquet_or_empty(spark, table, T.StructType.fromDDL("month timestamp, total_sales double, batch long"))
     newest = written.agg(F.max("batch").alias("batch"))
     return (written.join(newest, "batch").select("month", "total_sales")
                    .orderBy(F.col("month").asc_nulls_last()))

@@ -11,20 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tallyhouse.plans.trips import flatten_payloads, trip_schema
+from tallyhouse.plans.trips import read_classified, trip_schema, write_classified
 from tallyhouse.session import job_lock, state_dir
 from tallyhouse.streaming.sources import parquet_stream
 
 
-def flatten_payload_stream(payloads: DataFrame, schema: T.StructType, table: str, quarantine: str,
-                           checkpoint: str) -> DataFrame:
-    """Run the stream over what has arrived; returns the flat table."""
+def flatten_payload_stream(payloads: DataFrame, schema: T.StructType, path: str, checkpoint: str) -> DataFrame:
+    """Run the stream over what has arrived; returns the flat table.
+
+    Each micro-batch stores its valid rows and its quarantine in one pass under ``batch=<id>``,
+    partitioned by outcome; replaying a micro-batch overwrites exactly its own folder.
+    """
     spark = payloads.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        flat, rejected = flatten_payloads(batch, schema)
-        flat.write.mode("overwrite").option("compression", "zstd").parquet(f"{table}/batch={batch_id}")
-        rejected.write.mode("overwrite").option("compression", "zstd").parquet(f"{quarantine}/batch={batch_id}")
+        write_classified(batch, schema, f"{path}/batch={batch_id}")
 
     query = (payloads.writeStream
              .option("checkpointLocation", checkpoint)
@@ -32,9 +33,7 @@ def flatten_payload_stream(payloads: DataFrame, schema: T.StructType, table: str
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    empty = spark.createDataFrame([], payloads.select("payload_id").schema)
-    flat_schema = flatten_payloads(empty.selectExpr("payload_id", "CAST(NULL AS STRING) AS payload"), schema)[0].schema
-    return spark.read.schema(flat_schema).parquet(table).select(*flat_schema.fieldNames())
+    return read_classified(spark, path, schema, "valid")
 
 
 def run_trip_payload_stream_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,4 +41,4 @@ def run_trip_payload_stream_flatten(spark: SparkSession, source_dir: str) -> Dat
     schema = trip_schema(spark, source_dir)
     with job_lock():
         payloads = parquet_stream(spark, source_dir, "trip_payloads.parquet")
-        return flatten_payload_stream(payloads, schema, f"{base}/flat", f"{base}/quarantine", f"{base}/checkpoint")
+        return flatten_payload_stream(payloads, schema, f"{base}/messages", f"{base}/checkpoint")
