@@ -30,11 +30,25 @@ SALES_SCHEMA = T.StructType([
     T.StructField("order_status", T.StringType()),
 ])
 
-TRIP_RECORD_TYPE = (
-    "struct<transaction_id:string,trip_info:struct<trip_id:string,pricing:struct<base_fare:double,"
-    "route_data:struct<route_name:string,segments:array<struct<SEGMENT_ID:string,"
-    "_Metrics:array<struct<metricValue:double>>>>>>>,createdAt:timestamp>"
-)
+_METRIC = T.StructType([T.StructField("metricValue", T.DoubleType())])
+_SEGMENT = T.StructType([T.StructField("SEGMENT_ID", T.StringType()),
+                         T.StructField("_Metrics", T.ArrayType(_METRIC))])
+_ROUTE = T.StructType([T.StructField("route_name", T.StringType()),
+                       T.StructField("segments", T.ArrayType(_SEGMENT))])
+_PRICING = T.StructType([T.StructField("base_fare", T.DoubleType()), T.StructField("route_data", _ROUTE)])
+_TRIP_INFO = T.StructType([T.StructField("trip_id", T.StringType()), T.StructField("pricing", _PRICING)])
+
+# The nested ride record: a payment record four structs deep and a three-level coordinate array.
+TRIP_SCHEMA = T.StructType([
+    T.StructField("driver_ID", T.StringType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("transactionRecord", T.StructType([
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("trip_info", _TRIP_INFO),
+        T.StructField("createdAt", T.TimestampType()),
+    ])),
+    T.StructField("COORDINATES", T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))),
+])
 
 
 def type_text(data_type: T.DataType) -> str:
