@@ -126,11 +126,16 @@ def parse_records(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
 
 
 def ingest_records(df: DataFrame, text: str, schema: T.StructType, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split records into (valid rows: ``keep`` + the schema's columns, quarantine: ``keep`` + text + reason)."""
+    """Split records into (valid rows: ``keep`` + the schema's columns, quarantine: ``keep`` + text + reason).
+
+    Rows are selected by a generator (zero or one copy per record) rather than a filter: a filter
+    would be pushed below the projection and copy the whole validity test into it.
+    """
     parsed = parse_records(df, text, schema)
-    valid = parsed.where("is_valid").select(*keep, *[F.col("record").getField(f.name).alias(f.name)
-                                                     for f in schema.fields])
-    quarantine = parsed.where(~F.col("is_valid")).select(*keep, text, "reason")
+    copies = F.col("is_valid").cast("int")
+    valid = parsed.select(*keep, F.inline(F.array_repeat(F.col("record"), copies)))
+    rejected = F.struct(F.col(text).alias(text), F.col("reason").alias("reason"))
+    quarantine = parsed.select(*keep, F.inline(F.array_repeat(rejected, 1 - copies)))
     return valid, quarantine
 
 
