@@ -93,7 +93,7 @@ def live_loads(loads: DataFrame, small: bool | None = None) -> DataFrame:
     return versions(loads, small).where("is_live").select("target_table", "load_id")
 
 
-def rows_of_loads(feed: DataFrame, chosen: DataFrame, small: bool) -> DataFrame:
+def rows_of_loads(feed: DataFrame, chosen: DataFrame, small: bool, with_load_id: bool = False) -> DataFrame:
     """Feed rows of the chosen loads, tagged with their target: ``target_table`` + the sales columns.
 
     ``feed`` carries ``batch_id``; ``chosen`` has ``target_table, load_id``. Each load id belongs to
@@ -102,13 +102,14 @@ def rows_of_loads(feed: DataFrame, chosen: DataFrame, small: bool) -> DataFrame:
     execution splits a batch that holds a large share of the rows.
     """
     keys = chosen.select(F.col("load_id").alias("batch_id"), "target_table")
-    return feed.join(maybe_broadcast(keys, small), "batch_id").select("target_table", *SALES_COLUMNS)
+    extra = [F.col("batch_id").alias("load_id")] if with_load_id else []
+    return feed.join(maybe_broadcast(keys, small), "batch_id").select("target_table", *extra, *SALES_COLUMNS)
 
 
-def current_rows(feed: DataFrame, loads: DataFrame) -> DataFrame:
+def current_rows(feed: DataFrame, loads: DataFrame, with_load_id: bool = False) -> DataFrame:
     """Current sales rows of every target: rows of its live loads, repeats included."""
     small = log_is_small(loads)
-    return rows_of_loads(feed, live_loads(loads, small), small)
+    return rows_of_loads(feed, live_loads(loads, small), small, with_load_id)
 
 
 def rows_as_of(feed: DataFrame, loads: DataFrame, as_of: dt.datetime) -> DataFrame:

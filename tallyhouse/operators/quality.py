@@ -87,3 +87,18 @@ def check_freshness(df: DataFrame, column: str, as_of: dt.datetime, max_age: dt.
                                                F.lit("none"))).alias("observed"),
         F.lit(f"at most {max_age} before {as_of_text}").alias("expected"),
         passed.alias("passed"))
+
+
+def check_duplicates(df: DataFrame, columns: list[str], group: str | None = None) -> DataFrame:
+    """Surplus exact copies of rows (rows minus distinct rows over ``columns``); passes at 0.
+
+    Counting per distinct row combines copies before the shuffle, so even a row repeated very
+    often is reduced map-side.
+    """
+    keys = [group] if group else []
+    copies = df.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_copies"))
+    surplus = _grouped(copies, group).agg(F.sum(F.col("_copies") - 1).cast("long").alias("_surplus"))
+    subject = F.col(group) if group else F.lit("table")
+    return surplus.select(*keys, F.lit("duplicates").alias("check_name"), subject.alias("subject"),
+                          F.col("_surplus").cast("string").alias("observed"), F.lit("0").alias("expected"),
+                          (F.col("_surplus") == 0).alias("passed"))

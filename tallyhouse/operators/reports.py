@@ -66,3 +66,19 @@ def filter_category(sales: DataFrame, category: str) -> DataFrame:
 def category_monthly_sales(sales: DataFrame, category: str) -> DataFrame:
     """Monthly sales of one category, oldest month first."""
     return monthly_sales(filter_category(sales, category))
+
+
+def latest_order_status(sales: DataFrame) -> DataFrame:
+    """One row per ``(target_table, order_id)``: the status delivered by the latest load.
+
+    ``sales`` carries ``load_id``. Within the latest load the greatest non-null status wins, so the
+    answer never depends on row order; ``deliveries`` counts the order's rows. Rows without an
+    order id are left out. The pick is one ``max`` over ``(load_id, status)``, so it aggregates
+    partially before the shuffle.
+    """
+    latest = F.max(F.struct(F.col("load_id"), F.col("order_status")))
+    return (sales.where(F.col("order_id").isNotNull())
+            .groupBy("target_table", "order_id")
+            .agg(latest.alias("_latest"), F.count(F.lit(1)).alias("deliveries"))
+            .select("target_table", "order_id", F.col("_latest.order_status").alias("order_status"),
+                    F.col("_latest.load_id").alias("load_id"), "deliveries"))

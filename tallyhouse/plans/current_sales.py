@@ -58,6 +58,12 @@ def run_category_monthly_sales(spark: SparkSession, source_dir: str,
     return reports.category_monthly_sales(current_sales(spark, source_dir), category)
 
 
+def run_order_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current order once, with the status its latest delivery carries."""
+    rows = current_rows(order_feed(spark, source_dir), load_batches(spark, source_dir), with_load_id=True)
+    return reports.latest_order_status(rows)
+
+
 def run_sales_report_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Category report over the rows every target held at ``as_of``."""
     rows = rows_as_of(order_feed(spark, source_dir), load_batches(spark, source_dir), as_of)
@@ -142,3 +148,16 @@ GROUP BY 1 ORDER BY 1 ASC NULLS LAST
 """
 
 SCAN_CURRENT_SQL = CURRENT_SALES_SQL + "SELECT * FROM current_sales"
+
+# Per current order: the greatest status among the rows of its latest batch, and its row count.
+ORDER_LATEST_STATUS_SQL = CURRENT_SALES_SQL.replace(
+    "SELECT l.target_table, f.order_id,", "SELECT l.target_table, f.batch_id, f.order_id,") + """
+, latest AS (
+    SELECT target_table, order_id, max(batch_id) AS load_id, count(*) AS deliveries
+    FROM current_sales WHERE order_id IS NOT NULL GROUP BY target_table, order_id
+)
+SELECT c.target_table, c.order_id, max(c.order_status) AS order_status, l.load_id, l.deliveries
+FROM current_sales c JOIN latest l
+  ON c.target_table = l.target_table AND c.order_id = l.order_id AND c.batch_id = l.load_id
+GROUP BY c.target_table, c.order_id, l.load_id, l.deliveries
+"""

@@ -49,6 +49,11 @@ def run_check_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime
                                    group="target_table")
 
 
+def run_check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus exact copies among each target's current rows (the feed repeats some rows)."""
+    return quality.check_duplicates(current_sales(spark, source_dir), SALES_COLUMNS, group="target_table")
+
+
 def run_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All four checks for every target, one row per result."""
     rows = current_sales(spark, source_dir)
@@ -111,3 +116,13 @@ SELECT 'order_feed' AS target_table, 'schema' AS check_name, coalesce(o.subject,
        coalesce(o.observed = e.expected, false) AS passed
 FROM observed o FULL OUTER JOIN expected e ON o.subject = e.subject
 """
+
+CHECK_DUPLICATES_SQL = CURRENT_SALES_SQL + """
+SELECT target_table, 'duplicates' AS check_name, target_table AS subject,
+       CAST(sum(copies - 1) AS VARCHAR) AS observed, '0' AS expected, sum(copies - 1) = 0 AS passed
+FROM (
+    SELECT target_table, count(*) AS copies FROM current_sales
+    GROUP BY target_table, order_id, customer_name, customer_email, customer_city, customer_country,
+             product_name, product_category, amount, order_date, order_status
+) GROUP BY target_table
+"""

@@ -75,3 +75,12 @@ def test_quality_report_has_every_result(spark):
         names = [r["check_name"] for r in report if r["target_table"] == target]
         assert names.count("row_count") == 1 and names.count("freshness") == 1
         assert names.count("not_null") == 10 and names.count("schema") == 10
+
+
+def test_duplicates(spark):
+    rows = generate_sales(spark, 20, 1)
+    clean = quality.check_duplicates(rows, SALES_COLUMNS).collect()[0]
+    assert clean["passed"] and clean["observed"] == "0"
+    repeated = rows.unionByName(rows.limit(3)).unionByName(rows.limit(1))
+    dirty = quality.check_duplicates(repeated, SALES_COLUMNS).collect()[0]
+    assert not dirty["passed"] and dirty["observed"] == "4"

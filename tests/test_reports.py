@@ -116,3 +116,16 @@ def test_preview_on_test_tables(spark):
     smallest = [r[0] for r in duckdb_over(source).execute(
         cs.CURRENT_SALES_SQL + "SELECT order_id FROM current_sales ORDER BY order_id NULLS LAST LIMIT 10").fetchall()]
     assert ids == smallest
+
+
+def test_latest_status_takes_the_latest_load(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(1, sale(7, status="pending")), (3, sale(7, status="completed")), (3, sale(7, status="refunded")),
+            (2, sale(8, status="pending")), (4, sale(None, status="cancelled")), (5, sale(9, status=None)),
+            (5, sale(9, status=None))]
+    df = spark.createDataFrame([(load, *r) for load, r in rows], "load_id long, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in SALES_SCHEMA.fields)).withColumn("target_table", F.lit("t"))
+    got = {r["order_id"]: (r["order_status"], r["load_id"], r["deliveries"])
+           for r in reports.latest_order_status(df).collect()}
+    assert got == {7: ("refunded", 3, 3), 8: ("pending", 2, 1), 9: (None, 5, 2)}
