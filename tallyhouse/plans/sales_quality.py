@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyhouse.functions.times import instant, micros_between
 from tallyhouse.operators import quality
 from tallyhouse.plans.current_sales import CURRENT_SALES_SQL, current_sales
 from tallyhouse.sources.raw import column_specs, read_table
@@ -55,26 +56,34 @@ def run_check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All four checks for every target, one row per result."""
+    """All four checks for every target, one row per result, from a single pass over the current rows.
+
+    One grouped aggregate gives each target's row count, null counts and newest order date; the
+    schema check reads no data and is attached to every target as literal results.
+    """
     rows = current_sales(spark, source_dir)
     expected = declared_schema(column_specs(spark, source_dir), "sales")
     schema_rows = quality.schema_results(delivered_sales_schema(spark, source_dir), expected)
-    # The schema check reads no data; its results are attached to each target without a join.
-    targets = rows.select("target_table").distinct()
-    schema_checks = targets.select(
-        "target_table",
-        F.inline(F.array(*[F.struct(F.lit("schema").alias("check_name"), F.lit(s).alias("subject"),
-                                    F.lit(f"{o} (declared {e})").alias("observed"), F.lit(p).alias("passed"))
-                           for s, o, e, p in schema_rows])))
-    parts = [
-        quality.check_row_count(rows, 1, group="target_table"),
-        quality.check_not_null(rows, SALES_COLUMNS, group="target_table"),
-        quality.check_freshness(rows, "order_date", FRESH_AS_OF, MAX_AGE, group="target_table"),
-    ]
-    report = schema_checks
-    for part in parts:
-        report = report.unionByName(part.select("target_table", "check_name", "subject", "passed", "observed"))
-    return report.select("target_table", "check_name", "subject", "passed", "observed")
+    figures = rows.groupBy("target_table").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max("order_date").alias("_newest"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}") for i, c in enumerate(SALES_COLUMNS)])
+    age_limit = MAX_AGE // dt.timedelta(microseconds=1)
+    age = micros_between(instant(FRESH_AS_OF), F.col("_newest"))
+
+    def result(check: str, subject, passed, observed):
+        return F.struct(F.lit(check).alias("check_name"), subject.alias("subject"),
+                        passed.alias("passed"), observed.alias("observed"))
+
+    results = [result("row_count", F.col("target_table"), F.col("_rows") >= 1,
+                      F.concat(F.col("_rows").cast("string"), F.lit(" rows")))]
+    results += [result("schema", F.lit(s), F.lit(p), F.lit(f"{o} (declared {e})")) for s, o, e, p in schema_rows]
+    results += [result("not_null", F.lit(c), F.col(f"_nulls_{i}") == 0,
+                       F.concat(F.col(f"_nulls_{i}").cast("string"), F.lit(" nulls")))
+                for i, c in enumerate(SALES_COLUMNS)]
+    results.append(result("freshness", F.lit("order_date"), F.coalesce(age <= F.lit(age_limit), F.lit(False)),
+                          F.concat(F.lit("newest "), F.coalesce(F.col("_newest").cast("string"), F.lit("none")))))
+    return figures.select("target_table", F.inline(F.array(*results)))
 
 
 CHECK_ROW_COUNT_SQL = CURRENT_SALES_SQL + """
