@@ -17,8 +17,3 @@ def has_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     """Broadcast hint when ``small`` was proven; otherwise a shuffle join, with skew splitting by AQE."""
     return F.broadcast(df) if small else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
-    return maybe_broadcast(df, has_at_most(df, max_rows))

@@ -12,10 +12,12 @@ import hashlib
 import os
 import tempfile
 import threading
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
 _LOCK = threading.Lock()
+_LOCK_WRITERS = threading.RLock()
 # Version of the on-disk layout of job state; a new layout never reads state written by an old one.
 STATE_LAYOUT = "v2"
 _LOCAL_DIRS: dict[str, str] = {}
@@ -67,9 +69,7 @@ def state_dir(spark: SparkSession, purpose: str, source: str) -> str:
     return f"{shared_dir(spark)}/tallyhouse/{STATE_LAYOUT}/{purpose}/{key}"
 
 
-def job_lock() -> threading.Lock:
+def job_lock() -> AbstractContextManager:
     """Serialises writers inside one application; a scheduler keeps one application at a time."""
     return _LOCK_WRITERS
 
-
-_LOCK_WRITERS = threading.RLock()
