@@ -9,12 +9,14 @@ one Spark plan from the raw scan to the result.
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import reports
 from tallyhouse.operators.lineage import current_rows, rows_as_of
+from tallyhouse.session import build_session
 from tallyhouse.sources.raw import load_batches, order_feed
 
 AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -70,6 +72,35 @@ def run_sales_report_as_of(spark: SparkSession, source_dir: str, as_of: dt.datet
     return reports.sales_by_category(rows)
 
 
+REPORTS = {
+    "total_records": run_total_records,
+    "sales_by_category": run_sales_by_category,
+    "sales_by_status": run_sales_by_status,
+    "monthly_sales": run_monthly_sales,
+    "top_countries": run_top_countries,
+    "preview_rows": run_preview_rows,
+    "filter_category": run_filter_category,
+    "category_monthly_sales": run_category_monthly_sales,
+    "sales_report_as_of": run_sales_report_as_of,
+    "order_latest_status": run_order_latest_status,
+}
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``python -m tallyhouse.plans.current_sales --source DIR --report sales_by_category``"""
+    parser = argparse.ArgumentParser(description="Print a report over the current sales rows.")
+    parser.add_argument("--source", required=True, help="folder with order_feed and load_batches")
+    parser.add_argument("--report", required=True, choices=sorted(REPORTS))
+    parser.add_argument("--rows", type=int, default=100, help="rows to print")
+    args = parser.parse_args(argv)
+    spark = build_session(f"report-{args.report}")
+    REPORTS[args.report](spark, args.source).show(args.rows, truncate=False)
+
+
+if __name__ == "__main__":
+    main()
+
+
 # Committed batches, their lineage base, the live batches of each target and the current rows.
 CURRENT_SALES_SQL = """
 WITH committed AS (
