@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def has_at_most(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def has_at_most(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default ``BROADCAST_MAX_ROWS``).
+
+    Stops counting after ``max_rows + 1`` rows, so a large table is not counted in full.
+    """
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return df.limit(bound + 1).count() <= bound
 
 
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
