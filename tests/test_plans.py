@@ -49,3 +49,9 @@ def test_offset_keeps_nulls_and_refuses_overflow(spark):
     overflow = spark.createDataFrame([(2**31 - 1000,)], "order_id int")
     with pytest.raises(PySparkException, match="int range"):
         offset_keys(overflow, "order_id", 1000).collect()
+
+
+def test_generator_does_not_shuffle(spark):
+    from tallyhouse.sources.generator import generate_null_sales
+
+    assert "Exchange" not in plan_of(generate_null_sales(spark, 1000, 3))
