@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.naming import snake_case_col
 from tallyhouse.operators.flatten import (flatten_snake_case, flatten_structs, flattened_column_list,
                                           flattened_columns, rename_snake_case)
+from tallyhouse.operators.partitioning import spread_for_cpu
 from tallyhouse.session import build_session, job_lock, state_dir
 from tallyhouse.sources.generator import inject_nulls
 from tallyhouse.sources.json_records import classify_records, ingest_records
@@ -77,7 +78,8 @@ def run_trip_flatten_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trip_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "trip_payloads")
+    """Received messages, spread over the cores when they arrive in few splits (parsing is CPU-bound)."""
+    return spread_for_cpu(read_table(spark, source_dir, "trip_payloads"))
 
 
 def parse_trip_payloads(payloads: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -133,7 +135,7 @@ def run_trip_json_ingest_flatten(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_inject_nulls(spark: SparkSession, source_dir: str, probability: float = 0.1, seed: int = 42) -> DataFrame:
     """Stand-in payloads with missing values: each chosen value nulled with ``probability``."""
-    return inject_nulls(trip_payloads(spark, source_dir), "payload_id",
+    return inject_nulls(read_table(spark, source_dir, "trip_payloads"), "payload_id",
                         ["source_file", "received_at", "payload"], probability, seed)
 
 
