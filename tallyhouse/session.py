@@ -24,8 +24,14 @@ _LOCAL_DIRS: dict[str, str] = {}
 
 
 def build_session(app_name: str = "tallyhouse", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings every job here assumes: UTC, adaptive execution, zstd Parquet."""
+                  shuffle_partitions: int | None = None, max_partition_bytes: str | None = None,
+                  advisory_partition_bytes: str | None = None) -> SparkSession:
+    """A session with the settings every job here assumes: UTC, adaptive execution, zstd Parquet.
+
+    On a large cluster pass ``shuffle_partitions`` sized for the largest shuffle (its bytes over
+    ``advisory_partition_bytes``, e.g. "256m"); adaptive execution then coalesces the small ones.
+    ``max_partition_bytes`` (e.g. "512m") sets how much of a file one scan task reads.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -39,6 +45,10 @@ def build_session(app_name: str = "tallyhouse", master: str | None = None,
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
+    if advisory_partition_bytes:
+        builder = builder.config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
     return builder.getOrCreate()
 
 
