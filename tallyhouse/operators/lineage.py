@@ -100,10 +100,19 @@ def rows_of_loads(feed: DataFrame, chosen: DataFrame, small: bool, with_load_id:
     one target, so this is an equi-join on the batch id. The chosen side is broadcast when
     ``small`` (its bound was checked); otherwise both sides shuffle on the batch id and adaptive
     execution splits a batch that holds a large share of the rows.
+
+    The feed scan is first limited to the range of chosen ids. That filter reaches Parquet, whose
+    row-group statistics then skip superseded history when the feed is stored in delivery order;
+    the join still picks exactly the chosen batches.
     """
     keys = chosen.select(F.col("load_id").alias("batch_id"), "target_table")
+    low, high = keys.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if low is None:
+        scanned = feed.where(F.lit(False))
+    else:
+        scanned = feed.where(F.col("batch_id").between(low, high))
     extra = [F.col("batch_id").alias("load_id")] if with_load_id else []
-    return feed.join(maybe_broadcast(keys, small), "batch_id").select("target_table", *extra, *SALES_COLUMNS)
+    return scanned.join(maybe_broadcast(keys, small), "batch_id").select("target_table", *extra, *SALES_COLUMNS)
 
 
 def current_rows(feed: DataFrame, loads: DataFrame, with_load_id: bool = False) -> DataFrame:

@@ -9,7 +9,13 @@ from .conftest import scale
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
 
 
 def test_reports_read_only_needed_columns(spark):
@@ -55,3 +61,8 @@ def test_generator_does_not_shuffle(spark):
     from tallyhouse.sources.generator import generate_null_sales
 
     assert "Exchange" not in plan_of(generate_null_sales(spark, 1000, 3))
+
+
+def test_feed_scan_is_limited_to_live_batches(spark):
+    plan = plan_of(cs.run_sales_by_category(spark, scale("sf0.01")))
+    assert "GreaterThanOrEqual(batch_id," in plan and "LessThanOrEqual(batch_id," in plan
