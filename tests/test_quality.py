@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,3 +85,32 @@ def test_duplicates(spark):
     repeated = rows.unionByName(rows.limit(3)).unionByName(rows.limit(1))
     dirty = quality.check_duplicates(repeated, SALES_COLUMNS).collect()[0]
     assert not dirty["passed"] and dirty["observed"] == "4"
+
+
+def freshness_by_target(duck):
+    """Brute force: newest order date per target compared with 2026-01-02 minus 72 hours."""
+    rows = duck.execute(sq.CURRENT_SALES_SQL + """
+        SELECT target_table, max(order_date) IS NOT NULL
+               AND max(order_date) >= TIMESTAMPTZ '2026-01-02 00:00:00+00' - INTERVAL 72 HOUR
+        FROM current_sales GROUP BY target_table""").fetchall()
+    return dict(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_freshness_and_report_equal_brute_force(spark, folder):
+    source = scale(folder)
+    duck = duckdb_over(source)
+    fresh = freshness_by_target(duck)
+    got = {r["target_table"]: r["passed"] for r in sq.run_check_freshness(spark, source).collect()}
+    assert got == fresh
+    report = sq.run_quality_report(spark, source).collect()
+    by_key = {(r["target_table"], r["check_name"], r["subject"]): r["passed"] for r in report}
+    for target, passed in fresh.items():
+        assert by_key[(target, "freshness", "order_date")] == passed
+    for row in duck.execute(sq.CHECK_NOT_NULL_SQL).fetchall():
+        assert by_key[(row[0], "not_null", row[2])] == row[5]
+    for row in duck.execute(sq.CHECK_ROW_COUNT_SQL).fetchall():
+        assert by_key[(row[0], "row_count", row[0])] == row[5]
+    for row in duck.execute(sq.CHECK_SCHEMA_SQL).fetchall():
+        for target in fresh:
+            assert by_key[(target, "schema", row[2])] == row[5]
