@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.times import instant, micros_between
+from tallyhouse.operators.joins import has_at_most, maybe_broadcast
 from tallyhouse.sources.schemas import type_text
 
 RESULT_COLUMNS = ["check_name", "subject", "observed", "expected", "passed"]
@@ -92,12 +93,24 @@ def check_freshness(df: DataFrame, column: str, as_of: dt.datetime, max_age: dt.
 def check_duplicates(df: DataFrame, columns: list[str], group: str | None = None) -> DataFrame:
     """Surplus exact copies of rows (rows minus distinct rows over ``columns``); passes at 0.
 
-    Counting per distinct row combines copies before the shuffle, so even a row repeated very
-    often is reduced map-side.
+    Only a 128-bit fingerprint of each row (two independent 64-bit hashes) is shuffled. Equal rows
+    have equal fingerprints, so a row with a fingerprint of its own has no copy; the few rows that
+    share one are then grouped by their full values, which keeps the count exact even for hash
+    collisions. Both aggregates combine map-side, so a row repeated very often collapses early.
     """
     keys = [group] if group else []
-    copies = df.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_copies"))
+    values = [F.col(c) for c in columns]
+    fingerprint = [F.xxhash64(*values).alias("_fp1"), F.xxhash64(F.lit("second"), *values).alias("_fp2")]
+    prints = keys + ["_fp1", "_fp2"]
+    shared = (df.select(*keys, *fingerprint).groupBy(*prints).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select(*prints))
+    candidates = df.select("*", *fingerprint).join(maybe_broadcast(shared, has_at_most(shared)), prints, "left_semi")
+    copies = candidates.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_copies"))
     surplus = _grouped(copies, group).agg(F.sum(F.col("_copies") - 1).cast("long").alias("_surplus"))
+    if group:
+        everyone = df.select(group).distinct()
+        surplus = everyone.join(surplus, group, "left")
+    surplus = surplus.withColumn("_surplus", F.coalesce(F.col("_surplus"), F.lit(0)).cast("long"))
     subject = F.col(group) if group else F.lit("table")
     return surplus.select(*keys, F.lit("duplicates").alias("check_name"), subject.alias("subject"),
                           F.col("_surplus").cast("string").alias("observed"), F.lit("0").alias("expected"),

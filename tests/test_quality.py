@@ -114,3 +114,13 @@ def test_freshness_and_report_equal_brute_force(spark, folder):
     for row in duck.execute(sq.CHECK_SCHEMA_SQL).fetchall():
         for target in fresh:
             assert by_key[(target, "schema", row[2])] == row[5]
+
+
+def test_duplicates_stay_exact_when_fingerprints_collide(spark):
+    # Hashing skips nulls, so these two different rows share a fingerprint.
+    df = spark.createDataFrame([(None, "a"), ("a", None), ("b", "b"), ("b", "b")], "x string, y string")
+    row = quality.check_duplicates(df, ["x", "y"]).collect()[0]
+    assert row["observed"] == "1"
+    grouped = spark.createDataFrame([("t", 1), ("u", 2), ("u", 2)], "g string, v int")
+    got = {r["subject"]: r["observed"] for r in quality.check_duplicates(grouped, ["v"], group="g").collect()}
+    assert got == {"t": "0", "u": "1"}
