@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import trips
@@ -19,8 +20,9 @@ def deliver(feed, folder, condition, name):
     feed.where(condition).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
-def test_landing_is_exactly_once_across_restarts(spark, scratch):
-    feed = order_feed(spark, scale("sf0.001"))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landing_is_exactly_once_across_restarts(spark, scratch, folder):
+    feed = order_feed(spark, scale(folder))
     inbound = f"{scratch}/inbound"
     deliver(feed, inbound, "batch_id <= 2", "first")
     table, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
@@ -33,8 +35,9 @@ def test_landing_is_exactly_once_across_restarts(spark, scratch):
     assert landed.exceptAll(feed).count() == 0 and feed.exceptAll(landed).count() == 0
 
 
-def test_monthly_totals_count_late_rows_once(spark, scratch):
-    source = scale("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_totals_count_late_rows_once(spark, scratch, folder):
+    source = scale(folder)
     feed = order_feed(spark, source)
     inbound = f"{scratch}/inbound"
     deliver(feed, inbound, "batch_id % 2 = 1", "odd")
@@ -48,8 +51,9 @@ def test_monthly_totals_count_late_rows_once(spark, scratch):
     assert_same_rows(totals.collect(), expected, ordered=True)
 
 
-def test_payload_stream_equals_batch_ingest(spark, scratch):
-    source = scale("sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payload_stream_equals_batch_ingest(spark, scratch, folder):
+    source = scale(folder)
     payloads = trips.trip_payloads(spark, source)
     schema = trips.trip_schema(spark, source)
     inbound = f"{scratch}/inbound"
