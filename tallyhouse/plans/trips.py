@@ -93,12 +93,6 @@ def run_ingest_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return valid
 
 
-def flatten_payloads(payloads: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(``payload_id`` + the flat snake_case columns of valid payloads, quarantine)."""
-    valid, quarantine = parse_trip_payloads(payloads, schema)
-    return flatten_snake_case(valid), quarantine
-
-
 def classify_payloads(payloads: DataFrame, schema: T.StructType) -> DataFrame:
     """Every payload once: ``outcome`` plus the flat columns (valid) or the text and reason (quarantine)."""
     return flatten_snake_case(classify_records(payloads, "payload", schema, ["payload_id"]))

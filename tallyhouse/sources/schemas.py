@@ -82,11 +82,6 @@ def declared_schema(specs: DataFrame, table_name: str) -> T.StructType:
     ])
 
 
-def same_columns(actual: T.StructType, expected: T.StructType) -> bool:
-    """Same names and types, ignoring column order and nullability."""
-    return _shape(actual) == _shape(expected)
-
-
 def _shape(schema: T.StructType) -> dict[str, str]:
     return {f.name: type_text(f.dataType) for f in schema.fields}
 
