@@ -102,13 +102,13 @@ def check_duplicates(df: DataFrame, columns: list[str], group: str | None = None
     values = [F.col(c) for c in columns]
     fingerprint = [F.xxhash64(*values).alias("_fp1"), F.xxhash64(F.lit("second"), *values).alias("_fp2")]
     prints = keys + ["_fp1", "_fp2"]
-    shared = (df.select(*keys, *fingerprint).groupBy(*prints).agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select(*prints))
+    per_print = df.select(*keys, *fingerprint).groupBy(*prints).agg(F.count(F.lit(1)).alias("_n"))
+    shared = per_print.where(F.col("_n") > 1).select(*prints)
     candidates = df.select("*", *fingerprint).join(maybe_broadcast(shared, has_at_most(shared)), prints, "left_semi")
     copies = candidates.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_copies"))
     surplus = _grouped(copies, group).agg(F.sum(F.col("_copies") - 1).cast("long").alias("_surplus"))
     if group:
-        everyone = df.select(group).distinct()
+        everyone = per_print.select(group).distinct()
         surplus = everyone.join(surplus, group, "left")
     surplus = surplus.withColumn("_surplus", F.coalesce(F.col("_surplus"), F.lit(0)).cast("long"))
     subject = F.col(group) if group else F.lit("table")
