@@ -21,7 +21,7 @@ from tallyhouse.functions.naming import snake_case_col
 from tallyhouse.operators.flatten import (flatten_snake_case, flatten_structs, flattened_column_list,
                                           flattened_columns, rename_snake_case)
 from tallyhouse.operators.partitioning import spread_for_cpu
-from tallyhouse.session import build_session, job_lock, state_dir
+from tallyhouse.session import build_session, state_dir, state_lock
 from tallyhouse.sources.generator import inject_nulls
 from tallyhouse.sources.json_records import classify_records, ingest_records
 from tallyhouse.sources.raw import column_specs, read_parquet_or_empty, read_table, table_path
@@ -73,7 +73,7 @@ def flatten_trip_table(spark: SparkSession, records: DataFrame, output: str) ->
 
 def run_trip_flatten_job(spark: SparkSession, source_dir: str) -> DataFrame:
     output = state_dir(spark, "trip-flat", source_dir)
-    with job_lock():
+    with state_lock(output):
         return flatten_trip_table(spark, trip_records(spark, source_dir), output)
 
 
@@ -122,7 +122,7 @@ def run_trip_json_ingest_flatten(spark: SparkSession, source_dir: str) -> DataFr
     """Parse, quarantine, flatten and write in one pass; returns the flat table as written."""
     path = state_dir(spark, "trip-json-flat", source_dir)
     schema = trip_schema(spark, source_dir)
-    with job_lock():
+    with state_lock(path):
         write_classified(trip_payloads(spark, source_dir), schema, path)
     return read_classified(spark, path, schema, "valid")
 

@@ -8,11 +8,13 @@ on a cluster the setting is required, because a machine-local folder would not b
 
 from __future__ import annotations
 
+import fcntl
 import hashlib
 import os
 import tempfile
 import threading
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +85,27 @@ def job_lock() -> AbstractContextManager:
     """Serialises writers inside one application; a scheduler keeps one application at a time."""
     return _LOCK_WRITERS
 
+
+
+@contextmanager
+def state_lock(folder: str) -> Iterator[None]:
+    """Hold the writer lock of one job's state folder.
+
+    Inside one application this is the shared writer lock. When the folder is on the local file
+    system, an advisory lock file beside it also keeps other processes on the machine out, so two
+    runs of the same job never write the same state at once; on shared cluster storage the
+    scheduler runs one application at a time.
+    """
+    with _LOCK_WRITERS:
+        local = folder[len("file:"):] if folder.startswith("file:") else folder
+        if "://" in local or not local.startswith("/"):
+            yield
+            return
+        local = "/" + local.lstrip("/")
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local + ".lock", "a") as handle:
+            fcntl.flock(handle, fcntl.LOCK_EX)
+            try:
+                yield
+            finally:
+                fcntl.flock(handle, fcntl.LOCK_UN)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import job_lock, state_dir
+from tallyhouse.session import state_dir, state_lock
 from tallyhouse.sources.raw import read_parquet_or_empty
 from tallyhouse.streaming.sources import parquet_stream
 
@@ -29,7 +29,7 @@ def land_stream(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
 
 def run_order_feed_stream_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     base = state_dir(spark, "order-feed-landing", source_dir)
-    with job_lock():
+    with state_lock(base):
         stream = parquet_stream(spark, source_dir, "order_feed.parquet")
         return land_stream(stream, f"{base}/table", f"{base}/checkpoint")
 

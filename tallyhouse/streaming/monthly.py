@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.money import cents_sum
 from tallyhouse.functions.times import utc_month_start
 from tallyhouse.operators.joins import has_at_most, maybe_broadcast
-from tallyhouse.session import job_lock, state_dir
+from tallyhouse.session import state_dir, state_lock
 from tallyhouse.sources.raw import load_batches, read_parquet_or_empty
 from tallyhouse.streaming.sources import parquet_stream
 
@@ -58,7 +58,7 @@ def run_monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     log = load_batches(spark, source_dir)
     committed = log.where(F.col("committed_at").isNotNull()).select(F.col("load_id").alias("batch_id"))
     small = has_at_most(log)
-    with job_lock():
+    with state_lock(base):
         feed = parquet_stream(spark, source_dir, "order_feed.parquet")
         return keep_monthly_totals(feed, committed, small, f"{base}/totals", f"{base}/checkpoint")
 

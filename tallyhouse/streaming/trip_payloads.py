@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tallyhouse.plans.trips import read_classified, trip_schema, write_classified
-from tallyhouse.session import job_lock, state_dir
+from tallyhouse.session import state_dir, state_lock
 from tallyhouse.streaming.sources import parquet_stream
 
 
@@ -39,6 +39,6 @@ def flatten_payload_stream(payloads: DataFrame, schema: T.StructType, path: str,
 def run_trip_payload_stream_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     base = state_dir(spark, "trip-payload-stream", source_dir)
     schema = trip_schema(spark, source_dir)
-    with job_lock():
+    with state_lock(base):
         payloads = parquet_stream(spark, source_dir, "trip_payloads.parquet")
         return flatten_payload_stream(payloads, schema, f"{base}/messages", f"{base}/checkpoint")
