@@ -68,6 +68,15 @@ CASES = [
     (variant(COORDINATES={"a": 1}), False),
     (variant(transactionRecord__trip_info__pricing__route_data__segments=[{"SEGMENT_ID": 7}]), False),
     (variant(Driver_ID="D1", driver_ID=KeyError), True),
+    (variant(transactionRecord__trip_info__pricing__route_data__segments=[
+        {"SEGMENT_ID": "S", "_Metrics": [{"metricValue": "x"}]}]), False),
+    (variant(transactionRecord__trip_info__pricing__route_data__segments=[{"SEGMENT_ID": "S", "_Metrics": [5]}]), False),
+    (variant(transactionRecord__trip_info__pricing__route_data__segments=[
+        {"SEGMENT_ID": "S", "_Metrics": [{"metricValue": 1}, {"metricValue": "1"}]}]), False),
+    (variant(transactionRecord__trip_info__pricing__route_data__segments=[
+        {"SEGMENT_ID": "S", "_Metrics": [None, {"metricValue": 1}, {"other": True}]}, {"_Metrics": []}]), True),
+    (variant(transactionRecord__trip_info__pricing__route_data__segments=[
+        {"SEGMENT_ID": "S", "_Metrics": {"metricValue": 1}}]), False),
 ]
 
 
