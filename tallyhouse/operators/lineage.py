@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import instant
 from tallyhouse.operators.joins import has_at_most, maybe_broadcast
 from tallyhouse.operators.running import DEFAULT_BLOCK, Running, running_aggregates
+from tallyhouse.session import shared_dir
 from tallyhouse.sources.schemas import SALES_COLUMNS
 
 
@@ -106,6 +107,11 @@ def rows_of_loads(feed: DataFrame, chosen: DataFrame, small: bool, with_load_id:
     the join still picks exactly the chosen batches.
     """
     keys = chosen.select(F.col("load_id").alias("batch_id"), "target_table")
+    if not small:
+        # A large log's lineage is computed once and kept in the shared folder, as both the id
+        # range and the join read it.
+        shared_dir(feed.sparkSession)
+        keys = keys.checkpoint(eager=True)
     low, high = keys.agg(F.min("batch_id"), F.max("batch_id")).first()
     if low is None:
         scanned = feed.where(F.lit(False))
