@@ -72,3 +72,15 @@ def test_inject_nulls_on_payloads(spark):
     again = inject_nulls(payloads.repartition(5), "payload_id", ["source_file", "received_at", "payload"], 0.1, 42)
     assert out.exceptAll(again).count() == 0
     assert out.count() == payloads.count() and out.where(F.col("payload_id").isNull()).count() == 0
+
+
+def test_columns_follow_the_declared_schema(spark):
+    from pyspark.sql import types as T
+
+    reordered = T.StructType(list(reversed(SALES_SCHEMA.fields)))
+    rows = generate_sales(spark, 5, 3, schema=reordered)
+    assert rows.columns == [f.name for f in reordered.fields]
+    same = generate_sales(spark, 5, 3).select(*rows.columns)
+    assert rows.exceptAll(same).count() == 0
+    with pytest.raises(ValueError, match="no values"):
+        generate_sales(spark, 5, 3, schema=T.StructType([T.StructField("unknown", T.StringType())]))
