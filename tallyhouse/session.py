@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 _LOCK = threading.Lock()
 _LOCK_WRITERS = threading.RLock()
 # Version of the on-disk layout of job state; a new layout never reads state written by an old one.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 _LOCAL_DIRS: dict[str, str] = {}
 
 

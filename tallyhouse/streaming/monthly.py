@@ -1,10 +1,11 @@
 """Monthly sales totals kept up to date from the delivered feed read as a stream.
 
-Only rows of batches whose load was committed count. The feed is joined with the committed batch
-ids of the delivery log (a static side, re-read every micro-batch), and the running totals per UTC
-month live in the stream's state, exact in decimal, with no watermark: a row counts in its own
-month however late it arrives. Every micro-batch writes the complete table of totals under its
-own batch number, so a replayed micro-batch rewrites the same folder and readers take the newest.
+The stream keeps, per micro-batch, exact partial sums per delivery batch and UTC month (decimal,
+so nothing is lost to rounding), written under the micro-batch's number so a micro-batch replayed
+after a restart rewrites the same folder. There is no watermark: a row counts in its own month
+however late it arrives. Which batches count is decided when the totals are read, by joining the
+partial sums with the committed batches of the delivery log: a batch whose commit is recorded
+after its rows arrived still counts, and the stream itself never joins with the log.
 """
 
 from __future__ import annotations
@@ -20,36 +21,35 @@ from tallyhouse.session import state_dir, state_lock
 from tallyhouse.sources.raw import load_batches, read_parquet_or_empty
 from tallyhouse.streaming.sources import parquet_stream
 
+PARTIALS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("month", T.TimestampType()),
+    T.StructField("amount_sum", T.DecimalType(28, 2)),
+    T.StructField("micro_batch", T.LongType()),
+])
 
-def monthly_totals_stream(feed: DataFrame, committed: DataFrame, small: bool) -> DataFrame:
-    """Streaming aggregate: ``month``, exact ``total_sales`` over rows of committed batches."""
-    rows = feed.join(maybe_broadcast(committed, small), "batch_id")
-    return (rows.groupBy(utc_month_start(F.col("order_date")).alias("month"))
-                .agg(cents_sum(F.col("amount")).alias("total_sales")))
 
+def keep_monthly_partials(feed: DataFrame, table: str, checkpoint: str) -> None:
+    """Run the stream over what has arrived, adding its partial sums to ``table``."""
 
-def keep_monthly_totals(feed: DataFrame, committed: DataFrame, small: bool, table: str, checkpoint: str) -> DataFrame:
-    """Run the stream over what has arrived and return the latest complete table of totals."""
-    spark = feed.sparkSession
+    def write_batch(rows: DataFrame, micro_batch: int) -> None:
+        partials = (rows.groupBy("batch_id", utc_month_start(F.col("order_date")).alias("month"))
+                        .agg(cents_sum(F.col("amount")).cast("decimal(28,2)").alias("amount_sum")))
+        partials.write.mode("overwrite").parquet(f"{table}/micro_batch={micro_batch}")
 
-    def write_batch(totals: DataFrame, batch_id: int) -> None:
-        (totals.select("month", F.col("total_sales").cast("double").alias("total_sales"))
-               .coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={batch_id}"))
-
-    query = (monthly_totals_stream(feed, committed, small).writeStream
-             .outputMode("complete")
+    query = (feed.writeStream
              .option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return latest_totals(spark, table)
 
 
-def latest_totals(spark: SparkSession, table: str) -> DataFrame:
-    written = read_parquet_or_empty(spark, table, T.StructType.fromDDL("month timestamp, total_sales double, batch long"))
-    newest = written.agg(F.max("batch").alias("batch"))
-    return (written.join(newest, "batch").select("month", "total_sales")
+def monthly_totals(spark: SparkSession, table: str, committed: DataFrame, small: bool) -> DataFrame:
+    """Totals per UTC month over the partial sums of committed batches, oldest month first."""
+    partials = read_parquet_or_empty(spark, table, PARTIALS_SCHEMA)
+    counted = partials.join(maybe_broadcast(committed, small), "batch_id")
+    return (counted.groupBy("month").agg(F.sum("amount_sum").cast("double").alias("total_sales"))
                    .orderBy(F.col("month").asc_nulls_last()))
 
 
@@ -57,10 +57,10 @@ def run_monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     base = state_dir(spark, "monthly-sales-stream", source_dir)
     log = load_batches(spark, source_dir)
     committed = log.where(F.col("committed_at").isNotNull()).select(F.col("load_id").alias("batch_id"))
-    small = has_at_most(log)
     with state_lock(base):
         feed = parquet_stream(spark, source_dir, "order_feed.parquet")
-        return keep_monthly_totals(feed, committed, small, f"{base}/totals", f"{base}/checkpoint")
+        keep_monthly_partials(feed, f"{base}/partials", f"{base}/checkpoint")
+    return monthly_totals(spark, f"{base}/partials", committed, has_at_most(log))
 
 
 # Monthly totals over every row of a committed batch (superseded batches included: the stream

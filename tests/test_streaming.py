@@ -43,12 +43,29 @@ def test_monthly_totals_count_late_rows_once(spark, scratch, folder):
     deliver(feed, inbound, "batch_id % 2 = 1", "odd")
     log = load_batches(spark, source)
     committed = log.where(F.col("committed_at").isNotNull()).select(F.col("load_id").alias("batch_id"))
-    table, checkpoint = f"{scratch}/totals", f"{scratch}/checkpoint"
-    monthly.keep_monthly_totals(parquet_stream(spark, f"{inbound}/*"), committed, True, table, checkpoint)
+    table, checkpoint = f"{scratch}/partials", f"{scratch}/checkpoint"
+    monthly.keep_monthly_partials(parquet_stream(spark, f"{inbound}/*"), table, checkpoint)
     deliver(feed, inbound, "batch_id % 2 = 0", "even")
-    totals = monthly.keep_monthly_totals(parquet_stream(spark, f"{inbound}/*"), committed, True, table, checkpoint)
+    monthly.keep_monthly_partials(parquet_stream(spark, f"{inbound}/*"), table, checkpoint)
+    # A restart with nothing new adds nothing.
+    monthly.keep_monthly_partials(parquet_stream(spark, f"{inbound}/*"), table, checkpoint)
+    totals = monthly.monthly_totals(spark, table, committed, True)
     expected = duckdb_over(source).execute(monthly.MONTHLY_SALES_STREAM_SQL).fetchall()
     assert_same_rows(totals.collect(), expected, ordered=True)
+    assert_same_rows(monthly.monthly_totals(spark, table, committed, False).collect(), expected, ordered=True)
+
+
+def test_monthly_totals_count_batches_committed_later(spark, scratch):
+    source = scale("sf0.001")
+    feed = order_feed(spark, source)
+    inbound = f"{scratch}/inbound"
+    deliver(feed, inbound, "true", "all")
+    table, checkpoint = f"{scratch}/partials", f"{scratch}/checkpoint"
+    monthly.keep_monthly_partials(parquet_stream(spark, f"{inbound}/*"), table, checkpoint)
+    ids = feed.select("batch_id").distinct()
+    before = monthly.monthly_totals(spark, table, ids.where("batch_id = 1"), True)
+    after = monthly.monthly_totals(spark, table, ids, True)
+    assert sum(r["total_sales"] or 0 for r in before.collect()) < sum(r["total_sales"] or 0 for r in after.collect())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
