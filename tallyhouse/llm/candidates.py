@@ -1,8 +1,9 @@
 """Linking similar entries that share a bucket, without pairing up everything inside a bucket.
 
 A bucket may hold a large part of all entries, such as thousands of near copies of one text. So each
-entry is first compared with one leader of its bucket. Entries that turn out similar form components,
-and later comparisons are made only between different components. When the leaders bring nothing
+entry is first compared with one leader of its bucket: the entry that shares buckets with the most
+others, which is the original where the others are edited copies of it. Entries that turn out similar
+form components, and later comparisons are made only between different components. When the leaders bring nothing
 new, the remaining pairs of entries from different components of a bucket are all compared, so the
 components are those that comparing every pair would give.
 """
@@ -29,6 +30,9 @@ def link_bucket_mates(crowded: DataFrame, alike: Callable[[Column, Column], Colu
     buckets with more than one node. ``alike`` is a cheap test of two sketches that no similar pair
     fails; ``verify`` takes distinct pairs ``(a, b)`` with a < b and returns the similar ones.
     """
+    sizes = crowded.groupBy("bucket").agg(F.count("*").alias("mates"))
+    weights = crowded.join(sizes, "bucket").groupBy("node").agg(F.sum("mates").alias("weight"))
+    crowded = saved(crowded.join(weights, "node"))
     links = None
     components = None
     for round_number in range(LEADER_ROUNDS + 1):
@@ -54,13 +58,14 @@ def _open_buckets(crowded: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _with_leaders(entries: DataFrame, alike: Callable[[Column, Column], Column], round_number: int) -> DataFrame:
-    """Each node with the smallest of the leaders that it resembles."""
-    order = F.col("node") if round_number == 0 else F.xxhash64("node", F.lit(round_number))
+    """Each node with the weightiest of the leaders that it resembles; later rounds draw other leaders."""
+    order = F.col("weight") if round_number == 0 else F.xxhash64("node", F.lit(round_number))
     leaders = (entries.groupBy("bucket")
-               .agg(F.min_by(F.struct("node", "component", "sketch"), order).alias("leader")))
+               .agg(F.max(F.struct(order.alias("order"), "node", "component", "sketch")).alias("leader")))
     return (entries.join(leaders, "bucket")
             .where((F.col("component") != F.col("leader.component")) & alike(F.col("sketch"), F.col("leader.sketch")))
-            .groupBy("node").agg(F.min("leader.node").alias("leader"))
+            .groupBy("node").agg(F.max(F.struct("leader.order", "leader.node")).alias("best"))
+            .select("node", F.col("best.node").alias("leader"))
             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
 
 
