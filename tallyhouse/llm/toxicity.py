@@ -161,9 +161,23 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``documents``, all columns, whose ``text`` scores under ``THRESHOLD``."""
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = model.scorer()
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(features(text.as_py())) < THRESHOLD for text in batch.column("text")], pa.bool_()))
+
+    return spread_for_cpu(documents).mapInArrow(kept, documents.schema)
+
+
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels to learn from; one of three folds is held out."""
+    return read_table(spark, source_dir, "labels").where(remainder("doc_id", FOLDS) != HELD_OUT_FOLD)
+
+
 def run_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Toxicity scores of all documents; one of three folds is held out from fitting."""
+    """Toxicity scores of all documents."""
     documents = read_table(spark, source_dir, "documents")
-    labels = read_table(spark, source_dir, "labels").where(remainder("doc_id", FOLDS) != HELD_OUT_FOLD)
-    return (score_toxicity(documents, fit_toxicity(documents, labels))
+    return (score_toxicity(documents, fit_toxicity(documents, training_labels(spark, source_dir)))
             .select("doc_id", (remainder("doc_id", FOLDS) == HELD_OUT_FOLD).alias("held_out"), "score", "predicted"))
