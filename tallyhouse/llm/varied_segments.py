@@ -12,6 +12,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ class Segmenter:
     """Encodes texts to ids with merge-dropout and decodes ids to texts."""
 
     def __init__(self, pieces: Pieces, dropout: float = DROPOUT, seed: int = SEED, variants: int = VARIANTS) -> None:
-        self._pieces, self._bound, self._seed, self._variants = pieces, int(dropout * 2**32), seed, variants
+        self._pieces, self._seed, self._variants = pieces, seed, variants
+        # Whether a merge is skipped, for every value of the keyed hash of its unit, piece and place.
+        self._skipped = (np.random.default_rng(seed).random(1 << 16) < dropout).tobytes() if dropout else b""
         self._known = [Memory(lambda unit, key=key: self._encode_unit(unit, key)) for key in range(variants)]
         self._texts = {number: piece.replace(SPACE, " ").encode("utf-8") for piece, number in pieces.ids.items()}
         self._texts |= {number: bytes([byte]) for byte, number in enumerate(pieces.byte_ids)}
@@ -39,11 +42,13 @@ class Segmenter:
         ids, byte_ids = self._pieces.ids, self._pieces.byte_ids
         key = zlib.crc32(unit.encode("utf-8"), self._seed * 31 + variant)
 
-        def skip(piece: str, place: int) -> bool:
-            return (key ^ (ids[piece] * 0x9E3779B1 + place * 0x85EBCA77)) * 0xC2B2AE3D % 2**32 < self._bound
+        skipped = self._skipped
+
+        def skip(piece: str, place: int) -> int:
+            return skipped[(ids[piece] * 31 + place * 7919 ^ key) & 0xFFFF]
 
         found = array("i")
-        for symbol in self._pieces.merge(unit, skip if self._bound else None)[1]:
+        for symbol in self._pieces.merge(unit, skip if skipped else None)[1]:
             if symbol in ids:
                 found.append(ids[symbol])
             else:
