@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,14 +21,16 @@ from tallyhouse.sources.schemas import type_text
 RESULT_COLUMNS = ["check_name", "subject", "observed", "expected", "passed"]
 
 
-def _grouped(df: DataFrame, group: str | None):
-    return df.groupBy(group) if group else df.groupBy()
+def summarise(df: DataFrame, group: str | None, groups: DataFrame | None, *figures: Column) -> DataFrame:
+    """``figures`` per group; every group that ``groups`` lists has a row, with zero counts if it has no rows."""
+    found = (df.groupBy(group) if group else df.groupBy()).agg(*figures)
+    return found if groups is None else groups.select(group).distinct().join(found, group, "left").na.fill(0)
 
 
 def check_row_count(df: DataFrame, min_rows: int = 1, max_rows: int | None = None,
-                    group: str | None = None, subject: str | None = None) -> DataFrame:
-    """Row count within ``[min_rows, max_rows]`` (inclusive); one result per group."""
-    counted = _grouped(df, group).agg(F.count(F.lit(1)).alias("_n"))
+                    group: str | None = None, subject: str | None = None, groups: DataFrame | None = None) -> DataFrame:
+    """Row count within ``[min_rows, max_rows]`` (inclusive); one result per group, also those in ``groups``."""
+    counted = summarise(df, group, groups, F.count(F.lit(1)).alias("_n"))
     passed = F.col("_n") >= F.lit(min_rows)
     expected = f">= {min_rows}"
     if max_rows is not None:
@@ -60,10 +62,11 @@ def check_schema(spark: SparkSession, actual: T.StructType, expected: T.StructTy
                                        "expected string, passed boolean")
 
 
-def check_not_null(df: DataFrame, columns: list[str], group: str | None = None) -> DataFrame:
+def check_not_null(df: DataFrame, columns: list[str], group: str | None = None,
+                   groups: DataFrame | None = None) -> DataFrame:
     """Null count per column (one aggregate pass, then unpivoted); passes when the count is 0."""
-    counts = _grouped(df, group).agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}") for i, c in enumerate(columns)])
+    counts = summarise(
+        df, group, groups, *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}") for i, c in enumerate(columns)])
     pairs = F.array(*[F.struct(F.lit(c).alias("subject"), F.col(f"_nulls_{i}").alias("nulls"))
                       for i, c in enumerate(columns)])
     keys = [group] if group else []
@@ -74,9 +77,9 @@ def check_not_null(df: DataFrame, columns: list[str], group: str | None = None)
 
 
 def check_freshness(df: DataFrame, column: str, as_of: dt.datetime, max_age: dt.timedelta,
-                    group: str | None = None) -> DataFrame:
+                    group: str | None = None, groups: DataFrame | None = None) -> DataFrame:
     """Newest non-null ``column`` is at most ``max_age`` before ``as_of``; later values pass; none fails."""
-    newest = _grouped(df, group).agg(F.max(column).alias("_newest"))
+    newest = summarise(df, group, groups, F.max(column).alias("_newest"))
     age = micros_between(instant(as_of), F.col("_newest"))
     limit = max_age // dt.timedelta(microseconds=1)
     passed = F.coalesce(age <= F.lit(limit), F.lit(False))
@@ -106,7 +109,7 @@ def check_duplicates(df: DataFrame, columns: list[str], group: str | None = None
     shared = per_print.where(F.col("_n") > 1).select(*prints)
     candidates = df.select("*", *fingerprint).join(maybe_broadcast(shared, has_at_most(shared)), prints, "left_semi")
     copies = candidates.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_copies"))
-    surplus = _grouped(copies, group).agg(F.sum(F.col("_copies") - 1).cast("long").alias("_surplus"))
+    surplus = summarise(copies, group, None, F.sum(F.col("_copies") - 1).cast("long").alias("_surplus"))
     if group:
         everyone = per_print.select(group).distinct()
         surplus = everyone.join(surplus, group, "left")

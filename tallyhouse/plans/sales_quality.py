@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tallyhouse.functions.times import instant, micros_between
 from tallyhouse.operators import quality
 from tallyhouse.plans.current_sales import CURRENT_SALES_SQL, current_sales
-from tallyhouse.sources.raw import column_specs, read_table
+from tallyhouse.sources.raw import column_specs, load_batches, read_table
 from tallyhouse.sources.schemas import SALES_COLUMNS, declared_schema
 
 FRESH_AS_OF = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
@@ -30,8 +30,14 @@ def delivered_sales_schema(spark: SparkSession, source_dir: str) -> T.StructType
     return T.StructType([f for f in schema.fields if f.name != "batch_id"])
 
 
+def loaded_targets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The targets that have a current version, empty ones included."""
+    return load_batches(spark, source_dir).where("committed_at is not null").select("target_table").distinct()
+
+
 def run_check_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_row_count(current_sales(spark, source_dir), min_rows=1, group="target_table")
+    return quality.check_row_count(current_sales(spark, source_dir), min_rows=1, group="target_table",
+                                   groups=loaded_targets(spark, source_dir))
 
 
 def run_check_schema(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,13 +47,14 @@ def run_check_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_not_null(current_sales(spark, source_dir), SALES_COLUMNS, group="target_table")
+    return quality.check_not_null(current_sales(spark, source_dir), SALES_COLUMNS, group="target_table",
+                                  groups=loaded_targets(spark, source_dir))
 
 
 def run_check_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime = FRESH_AS_OF,
                         max_age: dt.timedelta = MAX_AGE) -> DataFrame:
     return quality.check_freshness(current_sales(spark, source_dir), "order_date", as_of, max_age,
-                                   group="target_table")
+                                   group="target_table", groups=loaded_targets(spark, source_dir))
 
 
 def run_check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +71,8 @@ def run_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = current_sales(spark, source_dir)
     expected = declared_schema(column_specs(spark, source_dir), "sales")
     schema_rows = quality.schema_results(delivered_sales_schema(spark, source_dir), expected)
-    figures = rows.groupBy("target_table").agg(
+    figures = quality.summarise(
+        rows, "target_table", loaded_targets(spark, source_dir),
         F.count(F.lit(1)).alias("_rows"),
         F.max("order_date").alias("_newest"),
         *[F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}") for i, c in enumerate(SALES_COLUMNS)])

@@ -16,11 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Appended after the record inside a JSON array, so text left over after the object is detected:
-# the array only parses to [record, sentinel] when the record is one complete JSON value.
-_SENTINEL = "\u0001"
-_SENTINEL_JSON = '"\\u0001"'
-
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _INT_RANGE = {T.ByteType: (-(1 << 7), (1 << 7) - 1), T.ShortType: (-(1 << 15), (1 << 15) - 1),
               T.IntegerType: (-(1 << 31), (1 << 31) - 1)}
@@ -106,11 +101,14 @@ def parse_records(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
 
     Each step is its own projection, so the parse and the validity test are each evaluated once.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("," + _SENTINEL_JSON + "]")))
+    # The text's own hash follows it inside a JSON array, so text left over after the object is detected:
+    # the array only parses to [record, hash] when the record is one complete JSON value.
+    end_mark = F.md5(F.col(text))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit(',"'), end_mark, F.lit('"]')))
     staged = (df.withColumn("_wrapped", wrapped)
                 .withColumn("_single", F.coalesce(
                     F.col("_wrapped").isNotNull()
-                    & (F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == _SENTINEL)
+                    & (F.try_variant_get(F.col("_wrapped"), "$[1]", "string") == end_mark)
                     & F.try_variant_get(F.col("_wrapped"), "$[2]", "variant").isNull(), F.lit(False)))
                 .withColumn("_body", F.when(F.col("_single"), F.variant_get(F.col("_wrapped"), "$[0]", "variant")))
                 .withColumn("_object", F.coalesce(F.try_variant_get(F.col("_body"), "$", "struct<>").isNotNull(),

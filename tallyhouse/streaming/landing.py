@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import state_dir, state_lock
 from tallyhouse.sources.raw import read_parquet_or_empty
-from tallyhouse.streaming.sources import parquet_stream
+from tallyhouse.streaming.sources import table_stream
 
 
 def land_stream(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -30,7 +30,7 @@ def land_stream(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
 def run_order_feed_stream_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     base = state_dir(spark, "order-feed-landing", source_dir)
     with state_lock(base):
-        stream = parquet_stream(spark, source_dir, "order_feed.parquet")
+        stream = table_stream(spark, source_dir, "order_feed")
         return land_stream(stream, f"{base}/table", f"{base}/checkpoint")
 
 

@@ -19,7 +19,7 @@ from tallyhouse.functions.times import utc_month_start
 from tallyhouse.operators.joins import has_at_most, maybe_broadcast
 from tallyhouse.session import state_dir, state_lock
 from tallyhouse.sources.raw import load_batches, read_parquet_or_empty
-from tallyhouse.streaming.sources import parquet_stream
+from tallyhouse.streaming.sources import table_stream
 
 PARTIALS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -58,7 +58,7 @@ def run_monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     log = load_batches(spark, source_dir)
     committed = log.where(F.col("committed_at").isNotNull()).select(F.col("load_id").alias("batch_id"))
     with state_lock(base):
-        feed = parquet_stream(spark, source_dir, "order_feed.parquet")
+        feed = table_stream(spark, source_dir, "order_feed")
         keep_monthly_partials(feed, f"{base}/partials", f"{base}/checkpoint")
     return monthly_totals(spark, f"{base}/partials", committed, has_at_most(log))
 

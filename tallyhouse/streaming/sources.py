@@ -4,10 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.raw import table_path
+
 # Files taken per micro-batch, so one batch never has to hold the whole backlog.
 MAX_FILES_PER_TRIGGER = 1000
 
 
+def table_stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Stream raw table ``name``, which is a folder of Parquet files or, for small tables, one file."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if file_system.getFileStatus(path).isDirectory():
+        return parquet_stream(spark, path.toString())
+    return parquet_stream(spark, source_dir, path.getName())
+
+
 def parquet_stream(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
     """Stream the Parquet files of ``folder`` (optionally only names matching ``file_glob``).
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.plans.trips import read_classified, trip_schema, write_classified
 from tallyhouse.session import state_dir, state_lock
-from tallyhouse.streaming.sources import parquet_stream
+from tallyhouse.streaming.sources import table_stream
 
 
 def flatten_payload_stream(payloads: DataFrame, schema: T.StructType, path: str, checkpoint: str) -> DataFrame:
@@ -40,5 +40,5 @@ def run_trip_payload_stream_flatten(spark: SparkSession, source_dir: str) -> Dat
     base = state_dir(spark, "trip-payload-stream", source_dir)
     schema = trip_schema(spark, source_dir)
     with state_lock(base):
-        payloads = parquet_stream(spark, source_dir, "trip_payloads.parquet")
+        payloads = table_stream(spark, source_dir, "trip_payloads")
         return flatten_payload_stream(payloads, schema, f"{base}/messages", f"{base}/checkpoint")
