@@ -12,6 +12,7 @@ from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,7 @@ _STARTS = [start for start, _ in SCRIPT_RANGES]
 _words = re.compile(r"[^\W\d_]+").findall
 _REMEMBERED_WORDS = 300_000
 _WORDS_AT_ONCE = 1_000_000
+_WORDS_SCORED_AT_ONCE = 10_000
 
 
 def script_of(word: str) -> str:
@@ -58,17 +60,20 @@ def _runs(word: str) -> list[str]:
 @dataclass
 class LanguageModel:
     languages: list[str] = field(default_factory=list)
-    # For each script, which languages use it; for each run of letters, its log probability by language.
+    # For each script, which languages use it.
     scripts: dict[str, np.ndarray] = field(default_factory=dict)
-    runs: dict[str, np.ndarray] = field(default_factory=dict)
-    unseen: np.ndarray = field(default_factory=lambda: np.zeros(0, np.float32))
+    # For each run of letters its row in ``table``, the log probabilities by language; row 0 is for unseen runs.
+    runs: dict[str, int] = field(default_factory=dict)
+    table: np.ndarray = field(default_factory=lambda: np.zeros((1, 0), np.float32))
 
-    def score(self, word: str) -> np.ndarray:
-        """How well a word fits each language; languages that do not use its script are far behind."""
-        found = [self.runs.get(run, self.unseen) for run in _runs(word)]
-        scores = np.sum(found, axis=0) / (LONGEST_RUN - 1)
-        candidates = self.scripts.get(script_of(word))
-        return scores if candidates is None else np.where(candidates, scores, scores.min() - 4 * SWITCH_PENALTY)
+    def scores(self, words: list[str]) -> np.ndarray:
+        """How well each word fits each language; languages that do not use its script are far behind."""
+        found = [[self.runs.get(run, 0) for run in _runs(word)] for word in words]
+        starts = np.concatenate(([0], np.cumsum(list(map(len, found)))[:-1]))
+        scores = np.add.reduceat(self.table[list(chain.from_iterable(found))], starts) / (LONGEST_RUN - 1)
+        every = np.ones(len(self.languages), bool)
+        candidates = np.array([self.scripts.get(script_of(word), every) for word in words])
+        return np.where(candidates, scores, scores.min(axis=1, keepdims=True) - 4 * SWITCH_PENALTY)
 
 
 def fit(texts: list[tuple[str, str]]) -> LanguageModel:
@@ -87,11 +92,11 @@ def fit(texts: list[tuple[str, str]]) -> LanguageModel:
             for run in _runs(word):
                 runs[run][place] += count
     totals = np.sum(list(runs.values()), axis=0)
-    unseen = np.log(0.5 / totals).astype(np.float32)
+    repeated = [run for run, counts in runs.items() if counts.sum() > 1]
+    table = np.log((np.array([np.zeros(len(languages)), *map(runs.get, repeated)]) + 0.5) / totals)
     shares = {script: counts / [words[language].total() for language in languages] for script, counts in scripts.items()}
     return LanguageModel(languages, {script: share >= SCRIPT_SHARE for script, share in shares.items() if share.max() >= SCRIPT_SHARE},
-                         {run: np.log((counts + 0.5) / totals).astype(np.float32) for run, counts in runs.items()
-                          if counts.sum() > 1}, unseen)
+                         {run: row for row, run in enumerate(repeated, 1)}, table.astype(np.float32))
 
 
 class Labeller:
@@ -109,9 +114,11 @@ class Labeller:
         if len(words) > _REMEMBERED_WORDS:
             half = len(words) // 2
             return np.concatenate((self._word_scores(words[:half]), self._word_scores(words[half:])))
-        for word in set(words).difference(places):
-            self._scores[len(places)] = self._model.score(word)
-            places[word] = len(places)
+        new = list(set(words).difference(places))
+        for start in range(0, len(new), _WORDS_SCORED_AT_ONCE):
+            some = new[start:start + _WORDS_SCORED_AT_ONCE]
+            self._scores[len(places):len(places) + len(some)] = self._model.scores(some)
+            places.update(zip(some, range(len(places), len(places) + len(some))))
         return self._scores[list(map(places.__getitem__, words))]
 
     def label(self, texts: list[str | None]) -> Iterator[tuple[str, float, list[dict]]]:
