@@ -48,7 +48,7 @@ class Segmenter:
             return skipped[(ids[piece] * 31 + place * 7919 ^ key) & 0xFFFF]
 
         found = array("i")
-        for symbol in self._pieces.merge(unit, skip if skipped else None)[1]:
+        for symbol in filter(None, self._pieces.merge(unit, skip if skipped else None)[1]):
             if symbol in ids:
                 found.append(ids[symbol])
             else:
