@@ -84,6 +84,12 @@ def versions(loads: DataFrame, small: bool | None = None) -> DataFrame:
                   "_current", "_current_base")
 
 
+def history(loads: DataFrame) -> DataFrame:
+    """When each version became current and whether the current rows descend from it."""
+    return versions(loads).select("target_table", F.col("committed_at").alias("made_current_at"), "load_id",
+                                  "parent_load_id", F.col("is_live").alias("is_current_ancestor"))
+
+
 def loads_until(loads: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The committed loads at or before ``as_of``: the log as it stood then."""
     return loads.where(F.col("committed_at") <= instant(as_of))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import reports
 from tallyhouse.operators.lineage import current_rows, rows_as_of
+from tallyhouse.plans.printing import print_rows
 from tallyhouse.session import build_session
 from tallyhouse.sources.raw import load_batches, order_feed
 
@@ -88,13 +89,17 @@ REPORTS = {
 
 def main(argv: list[str] | None = None) -> None:
     """``python -m tallyhouse.plans.current_sales --source DIR --report sales_by_category``"""
-    parser = argparse.ArgumentParser(description="Print a report over the current sales rows.")
+    parser = argparse.ArgumentParser(description="Print or write a report over the current sales rows.")
     parser.add_argument("--source", required=True, help="folder with order_feed and load_batches")
     parser.add_argument("--report", required=True, choices=sorted(REPORTS))
-    parser.add_argument("--rows", type=int, default=100, help="rows to print")
+    parser.add_argument("--output", help="new folder to write the report to as Parquet, instead of printing it")
     args = parser.parse_args(argv)
     spark = build_session(f"report-{args.report}")
-    REPORTS[args.report](spark, args.source).show(args.rows, truncate=False)
+    report = REPORTS[args.report](spark, args.source)
+    if args.output:
+        report.write.parquet(args.output)
+    else:
+        print_rows(report)
 
 
 if __name__ == "__main__":

@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _INT_RANGE = {T.ByteType: (-(1 << 7), (1 << 7) - 1), T.ShortType: (-(1 << 15), (1 << 15) - 1),
               T.IntegerType: (-(1 << 31), (1 << 31) - 1)}
-# ISO-8601 date-time with a mandatory zone: Z or a numeric offset.
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 date-time with a mandatory zone: Z, or an offset of hours or hours and minutes.
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:\d{2})?)$"
 
 
 def _step(name: str) -> str:

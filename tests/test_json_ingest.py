@@ -47,6 +47,7 @@ CASES = [
     (variant(transactionRecord__trip_info__pricing=None), True),
     (variant(COORDINATES=[]), True),
     (variant(transactionRecord__createdAt="2025-01-01T10:00:00Z"), True),
+    (variant(transactionRecord__createdAt="2025-01-01T10:00:00+02"), True),
     (variant(customer_id=9223372036854775807), True),
     ("﻿" + json.dumps(GOOD), False),
     (json.dumps(GOOD)[:-5], False),
@@ -97,7 +98,13 @@ def test_parsed_values(spark):
     assert [(r["payload_id"], r["payload"]) for r in quarantine.collect()] == [(2, "oops")]
 
 
-_ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$")
+_ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:\d{2})?)$")
+
+
+def test_offset_of_hours_only_is_converted(spark):
+    message = variant(transactionRecord__createdAt="2025-01-01T10:00:00+02")
+    rows = parse_records(spark.createDataFrame([(1, message)], "payload_id long, payload string"), "payload", TRIP_SCHEMA)
+    assert "2025-01-01 08:00:00" in rows.selectExpr("to_json(struct(*), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss')) j").first().j
 
 
 def brute_force_valid(text: str) -> bool:
