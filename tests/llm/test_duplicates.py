@@ -7,7 +7,7 @@ import re
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.near_duplicates import near_duplicates
-from tallyhouse.llm.repeated_lines import remove_repeated_lines
+from tallyhouse.llm.repeated_lines import remove_repeated_lines, similar_lines
 
 
 def _sentence(rnd, count):
@@ -78,3 +78,32 @@ def test_repeated_lines_stay_in_the_first_document_only(spark):
     assert found.columns == ["doc_id", "text", "gone"]
     assert {row.gone: row.text for row in found.collect()} == {
         "a": rows[0][1], "b": "other", "c": "", None: None, "e": "", "f": line}
+
+
+def _edited(rnd, line, edits):
+    for _ in range(edits):
+        place = rnd.randrange(len(line))
+        line = line[:place] + rnd.choice(["", "x", "x" + line[place]]) + line[place + 1:]
+    return line
+
+
+def test_similar_lines_equal_brute_force(spark):
+    rnd = random.Random(11)
+    pairs = []
+    for length in [*range(8, 70), *range(70, 460, 12)]:
+        line = _sentence(rnd, length // 6 + 1)[:length - 1] + "."
+        pairs += [(line, _edited(rnd, line, edits)) for edits in {1, 2, length // 20, length // 10, length // 10 + 1}]
+    for count in (5, 12, 40, 64):
+        line = _sentence(rnd, count)
+        words = line.split()
+        pairs += [(line, " ".join(words[:-1] + ["new", words[-1]])), (line, "y" + line[1:-1] + "y")]
+    distances = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "i int, a string, b string").selectExpr(
+        "i", "levenshtein(a, b) as distance").collect()
+    expected = {i for i, distance in distances if 0 < distance <= max(map(len, pairs[i])) // 10}
+    rows = [(2 * i + k, line) for i, pair in enumerate(pairs) for k, line in enumerate(pair)]
+    lines = spark.createDataFrame([(i, 0, line, i) for i, line in rows], "doc_id long, line_no int, line string, node long")
+    found = {row.node: row.component for row in similar_lines(lines).collect()}
+    missed = [i for i in expected if found.get(2 * i + 1, 2 * i + 1) != found.get(2 * i, 2 * i)]
+    assert missed == []
+    assert all(pairs[node // 2][0] == pairs[component // 2][0] for node, component in found.items())
+    assert len(expected) > 300
