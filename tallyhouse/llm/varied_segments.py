@@ -1,8 +1,8 @@
 """SentencePiece segmentation with seeded merge-dropout, and its lossless decoding.
 
-When a pair of symbols comes up for merging, a keyed hash decides whether it is skipped, so the same
-words are cut differently in different documents, and equally in every run with the same seed. A
-document takes one of ``VARIANTS`` keys by its text, so each variant of a word is merged only once.
+When a pair of symbols comes up for merging, a draw decides whether it is skipped. The draws are seeded by
+document and go on from word to word, so a word is cut differently at each of its places, and equally in
+every run with the same seed. What is remembered of a word is how it is cut when given merges are skipped.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,46 +24,70 @@ from tallyhouse.sources.raw import read_table
 
 DROPOUT = 0.1
 SEED = 7
-VARIANTS = 2
+# Draws for one word. A word of n characters has fewer than 3 n merges to decide on: each merge takes away a
+# symbol and brings up at most two new pairs.
+DRAWS = 64
 
 
 class Segmenter:
     """Encodes texts to ids with merge-dropout and decodes ids to texts."""
 
-    def __init__(self, pieces: Pieces, dropout: float = DROPOUT, seed: int = SEED, variants: int = VARIANTS) -> None:
-        self._pieces, self._seed, self._variants = pieces, seed, variants
-        # Whether a merge is skipped, for every value of the keyed hash of its unit, piece and place.
-        self._skipped = (np.random.default_rng(seed).random(1 << 16) < dropout).tobytes() if dropout else b""
-        self._known = [Memory(lambda unit, key=key: self._encode_unit(unit, key)) for key in range(variants)]
+    def __init__(self, pieces: Pieces, dropout: float = DROPOUT, seed: int = SEED) -> None:
+        self._pieces, self._dropout, self._seed = pieces, dropout, seed
+        self._known = Memory(lambda key: self._encode_unit(key[0], lambda step: key[1] >> step & 1))
         self._texts = {number: piece.replace(SPACE, " ").encode("utf-8") for piece, number in pieces.ids.items()}
         self._texts |= {number: bytes([byte]) for byte, number in enumerate(pieces.byte_ids)}
 
-    def _encode_unit(self, unit: str, variant: int) -> bytes:
+    def _encode_unit(self, unit: str, skipped: Callable[[int], bool]) -> tuple[int, bytes]:
+        """The number of merges decided on, and the ids, when the merges that ``skipped`` names are left out."""
         ids, byte_ids = self._pieces.ids, self._pieces.byte_ids
-        key = zlib.crc32(unit.encode("utf-8"), self._seed * 31 + variant)
+        steps = 0
 
-        skipped = self._skipped
-
-        def skip(piece: str, place: int) -> int:
-            return skipped[(ids[piece] * 31 + place * 7919 ^ key) & 0xFFFF]
+        def skip(piece: str, place: int) -> bool:
+            nonlocal steps
+            steps += 1
+            return skipped(steps - 1)
 
         found = array("i")
-        for symbol in filter(None, self._pieces.merge(unit, skip if skipped else None)[1]):
+        for symbol in filter(None, self._pieces.merge(unit, skip)[1]):
             if symbol in ids:
                 found.append(ids[symbol])
             else:
                 found.extend(byte_ids[byte] for byte in symbol.encode("utf-8"))
-        return found.tobytes()
-
-    def encode(self, text: str | None) -> bytes:
+        return steps, found.tobytes()
+
+    def _draws(self, rng: np.random.Generator) -> Iterator[int]:
+        """For one word after the other, a number whose bits tell which merges are skipped."""
+        count = 256
+        while True:
+            skipped = rng.random((count, DRAWS), np.float32) < self._dropout
+            yield from np.packbits(skipped, axis=1).view(np.uint64).ravel().tolist()
+            count = 4096
+
+    def _encode_drawn(self, unit: str, draws: int) -> bytes:
+        if 3 * len(unit) > DRAWS:
+            rng = np.random.default_rng((self._seed, draws, zlib.crc32(unit.encode("utf-8"))))
+            return self._encode_unit(unit, (rng.random(3 * len(unit)) < self._dropout).tolist().__getitem__)[1]
+        # Up to the next skip, merging goes as it did without it; so skips are added one by one, first to last.
+        skips = 0
+        while True:
+            steps, found = self._known[unit, skips]
+            more = draws & ((1 << steps) - 1) & ~skips
+            if not more:
+                return found
+            skips |= more & -more
+
+    def encode(self, text: str | None, doc_id: int | None = None) -> bytes:
         """The ids of ``text`` as consecutive 32-bit numbers; null and empty texts have none."""
         if not text:
             return b""
-        known = self._known[zlib.crc32(text.encode("utf-8")) % self._variants].__getitem__
+        rng = np.random.default_rng((self._seed, zlib.crc32(text.encode("utf-8")), (doc_id or 0) % (1 << 64)))
+        draws = self._draws(rng)
         units = self._pieces.units
         # The mark for a blank, where a text itself has it, is spelt in bytes, so that it comes back.
         mark = array("i", [self._pieces.byte_ids[byte] for byte in SPACE.encode("utf-8")]).tobytes()
-        return mark.join(b"".join(map(known, units(part.replace(" ", SPACE)))) for part in (" " + text).split(SPACE))
+        return mark.join(b"".join(map(self._encode_drawn, units(part.replace(" ", SPACE)), draws))
+                         for part in (" " + text).split(SPACE))
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self._texts.__getitem__, ids)).decode("utf-8")[1:]
@@ -82,7 +106,7 @@ def encode_varied(documents: DataFrame, model_path: str, dropout: float = DROPOU
             for start in range(0, batch.num_rows, 256):
                 some = batch.slice(start, 256)
                 texts = some.column("text")
-                found = [segmenter.encode(text.as_py()) for text in texts]
+                found = [segmenter.encode(*row) for row in zip(texts.to_pylist(), some.column("doc_id").to_pylist())]
                 offsets = [0]
                 for ids in found:
                     offsets.append(offsets[-1] + len(ids) // 4)

@@ -44,6 +44,16 @@ def test_varied_segments_decode_to_the_texts(spark, odd):
     assert sorted(encoded.collect(), key=str) == sorted(encode_varied(odd, MODEL_PATH, dropout=0.3).collect(), key=str)
 
 
+def test_a_word_is_cut_in_many_ways_within_and_across_documents(spark):
+    docs = spark.createDataFrame([(i, "international " * 50) for i in range(4)], "doc_id long, text string")
+    library = SentencePieceProcessor(model_file=MODEL_PATH)
+    pieces = [library.id_to_piece(row.token_ids) for row in encode_varied(docs, MODEL_PATH, dropout=0.3).collect()]
+    ways = [{word for word in "|".join(found).split("▁") if word.strip("|")} for found in pieces]
+    assert min(map(len, ways)) > 5 and len(set(map(tuple, pieces))) == 4
+    plain = encode_varied(docs, MODEL_PATH, dropout=0.0).first().token_ids
+    assert plain == library.encode("international " * 50)
+
+
 def test_leaks_are_found_with_replaced_words(spark):
     rnd = random.Random(2)
     words = ["".join(rnd.choices("abcdefgh", k=6)) for _ in range(400)]
