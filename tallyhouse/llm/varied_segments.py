@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -89,14 +89,22 @@ class Segmenter:
         return mark.join(b"".join(map(self._encode_drawn, units(part.replace(" ", SPACE)), draws))
                          for part in (" " + text).split(SPACE))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self._texts.__getitem__, ids)).decode("utf-8")[1:]
+    def _spelt(self, ids: Iterable[int]) -> bytes:
+        return b"".join(map(self._texts.__getitem__, ids))[1:]
+
+    def decode(self, ids: Iterable[int]) -> str:
+        return self._spelt(ids).decode("utf-8")
+
+    def restores(self, ids: bytes, text: str | None) -> bool | None:
+        """Whether decoding ``ids``, as ``encode`` gives them, brings back exactly ``text``; null for a null text."""
+        return None if text is None else self._spelt(array("i", ids)) == text.encode("utf-8")
 
 
 def encode_varied(documents: DataFrame, model_path: str, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
-    """``doc_id, token_ids, n_tokens`` for every row of ``documents`` (``doc_id``, ``text``).
+    """``doc_id, token_ids, restored, n_tokens`` for every row of ``documents`` (``doc_id``, ``text``).
 
-    Null texts have null ids, empty texts none. Other columns are ignored.
+    ``restored`` tells whether decoding the ids gave the text back exactly. Null texts have null ids, empty
+    texts none. Other columns are ignored.
     """
     name = share_model(documents.sparkSession, model_path)
 
@@ -105,17 +113,18 @@ def encode_varied(documents: DataFrame, model_path: str, dropout: float = DROPOU
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 some = batch.slice(start, 256)
-                texts = some.column("text")
-                found = [segmenter.encode(*row) for row in zip(texts.to_pylist(), some.column("doc_id").to_pylist())]
+                texts = some.column("text").to_pylist()
+                found = [segmenter.encode(*row) for row in zip(texts, some.column("doc_id").to_pylist())]
+                restored = pa.array(map(segmenter.restores, found, texts), pa.bool_())
                 offsets = [0]
                 for ids in found:
                     offsets.append(offsets[-1] + len(ids) // 4)
                 values = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(found))])
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=texts.is_null())
-                yield pa.RecordBatch.from_arrays([some.column("doc_id"), lists], names=["doc_id", "token_ids"])
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=some.column("text").is_null())
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), lists, restored], names=["doc_id", "token_ids", "restored"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return (spread_for_cpu(texts).mapInArrow(encode, "doc_id long, token_ids array<int>")
+    return (spread_for_cpu(texts).mapInArrow(encode, "doc_id long, token_ids array<int>, restored boolean")
             .withColumn("n_tokens", F.coalesce(F.size("token_ids"), F.lit(0))))
 
 

@@ -12,8 +12,9 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyhouse.llm import languages, text_quality, toxicity
 from tallyhouse.llm.benchmark_leaks import benchmark_leaks
+from tallyhouse.llm.pieces import Pieces
 from tallyhouse.llm.token_counts import MODEL, count_tokens
-from tallyhouse.llm.varied_segments import decode_varied, encode_varied
+from tallyhouse.llm.varied_segments import Segmenter, decode_varied, encode_varied
 from tests.conftest import scale
 
 MODEL_PATH = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
@@ -44,6 +45,13 @@ def test_varied_segments_decode_to_the_texts(spark, odd):
     assert sorted(encoded.collect(), key=str) == sorted(encode_varied(odd, MODEL_PATH, dropout=0.3).collect(), key=str)
 
 
+def test_encoding_tells_whether_the_text_came_back(spark, odd):
+    found = {row.doc_id: row.restored for row in encode_varied(odd, MODEL_PATH).collect()}
+    assert found == {None: None, **dict.fromkeys(range(len(ODD_TEXTS)), True)}
+    segmenter = Segmenter(Pieces(MODEL_PATH))
+    assert not segmenter.restores(segmenter.encode("some text"), "some  text")
+
+
 def test_a_word_is_cut_in_many_ways_within_and_across_documents(spark):
     docs = spark.createDataFrame([(i, "international " * 50) for i in range(4)], "doc_id long, text string")
     library = SentencePieceProcessor(model_file=MODEL_PATH)
