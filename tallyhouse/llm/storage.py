@@ -1,22 +1,32 @@
-"""Cutting lineage between the steps of an iterative job."""
+"""Cutting lineage between the steps of a job."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import shared_dir
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new path under the shared folder."""
+    return f"{shared_dir(spark)}/tallyhouse/steps/{uuid.uuid4().hex}"
+
+
+def delete_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have the file system delete ``folder``, which this run has written, when the application ends."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+
+
 def saved(df: DataFrame) -> DataFrame:
-    """``df``, computed once and written to the shared checkpoint folder.
+    """``df``, computed once and written to the shared folder, so that it survives lost executors.
 
-    A reliable checkpoint survives lost executors. It evaluates its input twice, so the rows are
-    held on the executors' disks meanwhile; if those are lost, Spark computes them again.
+    The files are deleted when the application ends.
     """
-    shared_dir(df.sparkSession)
-    held = df.persist(StorageLevel.DISK_ONLY)
-    try:
-        return held.checkpoint()
-    finally:
-        held.unpersist()
+    spark = df.sparkSession
+    folder = step_folder(spark)
+    df.write.parquet(folder)
+    delete_at_exit(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
