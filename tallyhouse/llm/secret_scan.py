@@ -119,12 +119,11 @@ def _joined(secrets: Column) -> Column:
 def run_secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: how many labelled secrets of each kind, a digest of their places, and all places."""
     found = find_secrets(read_table(spark, source_dir, "documents"))
-    labelled = F.filter("secrets", lambda s: s["kind"].isin([kind.name for kind in LABELLED]))
 
-    def count(condition) -> Column:
-        return F.size(F.filter("secrets", condition)).cast("long")
+    def of_kinds(*kinds: Kind) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin([kind.name for kind in kinds]))
 
     return found.select(
-        "doc_id", *[count(lambda s, name=kind.name: s["kind"] == name).alias(f"n_{kind.name}") for kind in LABELLED],
-        F.sha2(_joined(labelled), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans"),
-        count(lambda s: s["live"]).alias("n_live"))
+        "doc_id", *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind.name}") for kind in LABELLED],
+        F.sha2(_joined(of_kinds(*LABELLED)), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda s: s["live"])).cast("long").alias("n_live"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
-from tallyhouse.llm.secret_scan import find_secrets
+from tallyhouse.llm.secret_scan import find_secrets, run_secret_scan
+from tests.conftest import scale
 
 PATTERNS = {
     "assign": (r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 12),
@@ -49,3 +51,15 @@ def test_ownership_tells_examples_from_live_secrets(spark):
 
 def test_no_documents(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_digest_of_each_document(spark):
+    found = {row.doc_id: row for row in run_secret_scan(spark, scale("sf0.001")).collect()}
+    texts = spark.read.parquet(f"{scale('sf0.001')}/documents.parquet").select("doc_id", "text").collect()
+    assert len(found) == len(texts)
+    for doc_id, text in texts:
+        spans = _labelled(text)
+        joined = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        assert found[doc_id].base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert list(found[doc_id])[1:4] == [sum(kind == name for *_, kind in spans) for name in PATTERNS]
+        assert set(filter(None, joined.split(","))) <= set(found[doc_id].spans.split(","))
