@@ -20,8 +20,10 @@ from pyspark.sql import SparkSession
 
 _LOCK = threading.Lock()
 _LOCK_WRITERS = threading.RLock()
+# Folders that this application has locked; only the thread with the writer lock touches it.
+_HELD: set[str] = set()
 # Version of the on-disk layout of job state; a new layout never reads state written by an old one.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 _LOCAL_DIRS: dict[str, str] = {}
 
 
@@ -77,7 +79,9 @@ def state_dir(spark: SparkSession, purpose: str, source: str) -> str:
     The same job over the same input always gets the same folder, so a rerun or a restart resumes
     where the previous run stopped instead of loading anything twice.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
+    # An address such as s3a://... is already complete; a relative path means the current folder.
+    place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    key = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/tallyhouse/{STATE_LAYOUT}/{purpose}/{key}"
 
 
@@ -86,7 +90,6 @@ def job_lock() -> AbstractContextManager:
     return _LOCK_WRITERS
 
 
-
 @contextmanager
 def state_lock(folder: str) -> Iterator[None]:
     """Hold the writer lock of one job's state folder.
@@ -94,9 +97,12 @@ def state_lock(folder: str) -> Iterator[None]:
     Inside one application this is the shared writer lock. When the folder is on the local file
     system, an advisory lock file beside it also keeps other processes on the machine out, so two
     runs of the same job never write the same state at once; on shared cluster storage the
-    scheduler runs one application at a time.
+    scheduler runs one application at a time. A folder may be locked again while it is held.
     """
     with _LOCK_WRITERS:
+        if folder in _HELD:
+            yield
+            return
         local = folder[len("file:"):] if folder.startswith("file:") else folder
         if "://" in local or not local.startswith("/"):
             yield
@@ -105,7 +111,9 @@ def state_lock(folder: str) -> Iterator[None]:
         os.makedirs(os.path.dirname(local), exist_ok=True)
         with open(local + ".lock", "a") as handle:
             fcntl.flock(handle, fcntl.LOCK_EX)
+            _HELD.add(folder)
             try:
                 yield
             finally:
+                _HELD.remove(folder)
                 fcntl.flock(handle, fcntl.LOCK_UN)
