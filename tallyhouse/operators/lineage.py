@@ -100,10 +100,11 @@ def live_loads(loads: DataFrame, small: bool | None = None) -> DataFrame:
     return versions(loads, small).where("is_live").select("target_table", "load_id")
 
 
-def rows_of_loads(feed: DataFrame, chosen: DataFrame, small: bool, with_load_id: bool = False) -> DataFrame:
+def rows_of_loads(feed: DataFrame, chosen: DataFrame, small: bool, keep: list[str] | None = None) -> DataFrame:
     """Feed rows of the chosen loads, tagged with their target: ``target_table`` + the sales columns.
 
-    ``feed`` carries ``batch_id``; ``chosen`` has ``target_table, load_id``. Each load id belongs to
+    ``feed`` carries ``batch_id``; ``chosen`` has ``target_table, load_id``. ``keep`` names columns of ``chosen`` that
+    the rows get too. Each load id belongs to
     one target, so this is an equi-join on the batch id. The chosen side is broadcast when
     ``small`` (its bound was checked); otherwise both sides shuffle on the batch id and adaptive
     execution splits a batch that holds a large share of the rows.
@@ -112,7 +113,8 @@ def rows_of_loads(feed: DataFrame, chosen: DataFrame, small: bool, with_load_id:
     row-group statistics then skip superseded history when the feed is stored in delivery order;
     the join still picks exactly the chosen batches.
     """
-    keys = chosen.select(F.col("load_id").alias("batch_id"), "target_table")
+    keep = keep or []
+    keys = chosen.select(F.col("load_id").alias("batch_id"), "target_table", *keep)
     if not small:
         # A large log's lineage is computed once and kept in the shared folder, as both the id
         # range and the join read it.
@@ -123,14 +125,13 @@ def rows_of_loads(feed: DataFrame, chosen: DataFrame, small: bool, with_load_id:
         scanned = feed.where(F.lit(False))
     else:
         scanned = feed.where(F.col("batch_id").between(low, high))
-    extra = [F.col("batch_id").alias("load_id")] if with_load_id else []
-    return scanned.join(maybe_broadcast(keys, small), "batch_id").select("target_table", *extra, *SALES_COLUMNS)
+    return scanned.join(maybe_broadcast(keys, small), "batch_id").select("target_table", *keep, *SALES_COLUMNS)
 
 
 def current_rows(feed: DataFrame, loads: DataFrame, with_load_id: bool = False) -> DataFrame:
     """Current sales rows of every target: rows of its live loads, repeats included."""
     small = log_is_small(loads)
-    return rows_of_loads(feed, live_loads(loads, small), small, with_load_id)
+    return rows_of_loads(feed, live_loads(loads, small), small, ["load_id"] if with_load_id else None)
 
 
 def rows_as_of(feed: DataFrame, loads: DataFrame, as_of: dt.datetime) -> DataFrame:

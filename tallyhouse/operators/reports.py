@@ -51,6 +51,18 @@ def top_countries(sales: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
+def sales_by_customer(sales: DataFrame) -> DataFrame:
+    """Orders, revenue and share of all revenue per buyer, highest revenue first.
+
+    A buyer is an e-mail without outer blanks, in lower case; null is a buyer of its own.
+    """
+    everything = sales.agg(money_total(F.col("amount"))).first()[0]
+    buyers = (sales.groupBy(F.lower(F.btrim("customer_email", F.lit(" "))).alias("customer_email"))
+              .agg(F.count(F.lit(1)).alias("num_orders"), money_total(F.col("amount")).alias("total_revenue")))
+    return (buyers.withColumn("revenue_share", F.try_divide("total_revenue", F.lit(everything).cast("double")))
+            .orderBy(F.col("total_revenue").desc_nulls_last(), F.col("customer_email").asc_nulls_last()))
+
+
 def preview_rows(sales: DataFrame, n: int = 10, order_by: str | None = "order_id") -> DataFrame:
     """``n`` rows with all columns; with ``order_by`` the rows with the smallest values, nulls last."""
     if order_by is None:

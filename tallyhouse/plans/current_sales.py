@@ -48,6 +48,10 @@ def run_top_countries(spark: SparkSession, source_dir: str, k: int = 10) -> Data
     return reports.top_countries(current_sales(spark, source_dir), k)
 
 
+def run_sales_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_customer(current_sales(spark, source_dir))
+
+
 def run_preview_rows(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
     return reports.preview_rows(current_sales(spark, source_dir), n, "order_id")
 
@@ -79,6 +83,7 @@ REPORTS = {
     "sales_by_status": run_sales_by_status,
     "monthly_sales": run_monthly_sales,
     "top_countries": run_top_countries,
+    "sales_by_customer": run_sales_by_customer,
     "preview_rows": run_preview_rows,
     "filter_category": run_filter_category,
     "category_monthly_sales": run_category_monthly_sales,
@@ -172,6 +177,14 @@ ORDER BY total_revenue DESC NULLS LAST, customer_country ASC NULLS LAST
 LIMIT 10
 """
 
+SALES_BY_CUSTOMER_SQL = CURRENT_SALES_SQL + """
+SELECT lower(trim(customer_email, ' ')) AS customer_email, count(*) AS num_orders,
+       sum(amount::DECIMAL(18,2))::DOUBLE AS total_revenue,
+       total_revenue / nullif((SELECT sum(amount::DECIMAL(18,2))::DOUBLE FROM current_sales), 0) AS revenue_share
+FROM current_sales GROUP BY 1
+ORDER BY total_revenue DESC NULLS LAST, customer_email ASC NULLS LAST
+"""
+
 FILTER_CATEGORY_SQL = CURRENT_SALES_SQL + """
 SELECT * FROM current_sales WHERE product_category = 'Electronics'
 """

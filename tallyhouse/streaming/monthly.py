@@ -4,8 +4,9 @@ The stream keeps, per micro-batch, exact partial sums per delivery batch and UTC
 so nothing is lost to rounding), written under the micro-batch's number so a micro-batch replayed
 after a restart rewrites the same folder. There is no watermark: a row counts in its own month
 however late it arrives. Which batches count is decided when the totals are read, by joining the
-partial sums with the committed batches of the delivery log: a batch whose commit is recorded
-after its rows arrived still counts, and the stream itself never joins with the log.
+partial sums with the live batches of the delivery log: a batch whose commit is recorded after its
+rows arrived still counts, and one that a later replace supersedes no longer does. The stream itself
+never joins with the log.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.money import cents_sum
 from tallyhouse.functions.times import utc_month_start
-from tallyhouse.operators.joins import has_at_most, maybe_broadcast
+from tallyhouse.operators.joins import maybe_broadcast
+from tallyhouse.operators.lineage import live_loads, log_is_small
 from tallyhouse.session import state_dir, state_lock
 from tallyhouse.sources.raw import load_batches, read_parquet_or_empty
 from tallyhouse.streaming.sources import table_stream
@@ -45,29 +47,18 @@ def keep_monthly_partials(feed: DataFrame, table: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def monthly_totals(spark: SparkSession, table: str, committed: DataFrame, small: bool) -> DataFrame:
-    """Totals per UTC month over the partial sums of committed batches, oldest month first."""
-    partials = read_parquet_or_empty(spark, table, PARTIALS_SCHEMA)
-    counted = partials.join(maybe_broadcast(committed, small), "batch_id")
+def monthly_totals(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
+    """Totals per UTC month over the partial sums of the batches that are live by the load log, oldest month first."""
+    small = log_is_small(log)
+    live = live_loads(log, small).select(F.col("load_id").alias("batch_id"))
+    counted = read_parquet_or_empty(spark, table, PARTIALS_SCHEMA).join(maybe_broadcast(live, small), "batch_id")
     return (counted.groupBy("month").agg(F.sum("amount_sum").cast("double").alias("total_sales"))
                    .orderBy(F.col("month").asc_nulls_last()))
 
 
 def run_monthly_sales_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     base = state_dir(spark, "monthly-sales-stream", source_dir)
-    log = load_batches(spark, source_dir)
-    committed = log.where(F.col("committed_at").isNotNull()).select(F.col("load_id").alias("batch_id"))
     with state_lock(base):
         feed = table_stream(spark, source_dir, "order_feed")
         keep_monthly_partials(feed, f"{base}/partials", f"{base}/checkpoint")
-    return monthly_totals(spark, f"{base}/partials", committed, has_at_most(log))
-
-
-# Monthly totals over every row of a committed batch (superseded batches included: the stream
-# counts rows as they arrive).
-MONTHLY_SALES_STREAM_SQL = """
-SELECT timezone('UTC', date_trunc('month', timezone('UTC', f.order_date))) AS month,
-       sum(f.amount::DECIMAL(18,2))::DOUBLE AS total_sales
-FROM order_feed f JOIN (SELECT batch_id FROM load_batches WHERE committed_at IS NOT NULL) b USING (batch_id)
-GROUP BY 1 ORDER BY 1 ASC NULLS LAST
-"""
+    return monthly_totals(spark, f"{base}/partials", load_batches(spark, source_dir))

@@ -30,3 +30,11 @@ def parquet_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
+
+
+def last_finished(spark: SparkSession, checkpoint: str) -> int | None:
+    """The number of the last micro-batch that a stream finished, by its ``checkpoint``; None if there is none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits")
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+    return max((int(name) for name in names if name.isdigit()), default=None)

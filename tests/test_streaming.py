@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import threading
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import joins
+from tallyhouse.operators.lineage import current_rows
+from tallyhouse.operators.reports import monthly_sales
 from tallyhouse.plans import trips
+from tallyhouse.plans.current_sales import MONTHLY_SALES_SQL
+from tallyhouse.plans.sales_load import SCAN_TABLE_SQL
 from tallyhouse.sources.raw import load_batches, order_feed
-from tallyhouse.streaming import monthly
+from tallyhouse.streaming import monthly, sales_tables
 from tallyhouse.streaming.landing import land_stream
 from tallyhouse.streaming.sources import parquet_stream
 from tallyhouse.streaming.trip_payloads import flatten_payload_stream
 
 from .conftest import scale
-from .helpers import assert_same_rows, duckdb_over
+from .helpers import as_multiset, assert_same_rows, duckdb_over
 
 
 def deliver(feed, folder, condition, name):
@@ -36,36 +44,114 @@ def test_landing_is_exactly_once_across_restarts(spark, scratch, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_monthly_totals_count_late_rows_once(spark, scratch, folder):
+def test_monthly_totals_count_late_rows_once(spark, scratch, folder, monkeypatch):
     source = scale(folder)
-    feed = order_feed(spark, source)
+    feed, log = order_feed(spark, source), load_batches(spark, source)
     inbound = f"{scratch}/inbound"
     deliver(feed, inbound, "batch_id % 2 = 1", "odd")
-    log = load_batches(spark, source)
-    committed = log.where(F.col("committed_at").isNotNull()).select(F.col("load_id").alias("batch_id"))
     table, checkpoint = f"{scratch}/partials", f"{scratch}/checkpoint"
     monthly.keep_monthly_partials(parquet_stream(spark, f"{inbound}/*"), table, checkpoint)
     deliver(feed, inbound, "batch_id % 2 = 0", "even")
-    monthly.keep_monthly_partials(parquet_stream(spark, f"{inbound}/*"), table, checkpoint)
-    # A restart with nothing new adds nothing.
-    monthly.keep_monthly_partials(parquet_stream(spark, f"{inbound}/*"), table, checkpoint)
-    totals = monthly.monthly_totals(spark, table, committed, True)
-    expected = duckdb_over(source).execute(monthly.MONTHLY_SALES_STREAM_SQL).fetchall()
-    assert_same_rows(totals.collect(), expected, ordered=True)
-    assert_same_rows(monthly.monthly_totals(spark, table, committed, False).collect(), expected, ordered=True)
+    # The second time nothing is new, and nothing is added.
+    for _ in range(2):
+        monthly.keep_monthly_partials(parquet_stream(spark, f"{inbound}/*"), table, checkpoint)
+    expected = duckdb_over(source).execute(MONTHLY_SALES_SQL).fetchall()
+    assert_same_rows(monthly.monthly_totals(spark, table, log).collect(), expected, ordered=True)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    assert_same_rows(monthly.monthly_totals(spark, table, log).collect(), expected, ordered=True)
 
 
-def test_monthly_totals_count_batches_committed_later(spark, scratch):
+def test_a_later_replace_takes_rows_out_of_the_monthly_totals(spark, scratch):
     source = scale("sf0.001")
-    feed = order_feed(spark, source)
-    inbound = f"{scratch}/inbound"
+    feed, log = order_feed(spark, source), load_batches(spark, source)
+    inbound, table, checkpoint = f"{scratch}/inbound", f"{scratch}/partials", f"{scratch}/checkpoint"
     deliver(feed, inbound, "true", "all")
-    table, checkpoint = f"{scratch}/partials", f"{scratch}/checkpoint"
     monthly.keep_monthly_partials(parquet_stream(spark, f"{inbound}/*"), table, checkpoint)
-    ids = feed.select("batch_id").distinct()
-    before = monthly.monthly_totals(spark, table, ids.where("batch_id = 1"), True)
-    after = monthly.monthly_totals(spark, table, ids, True)
-    assert sum(r["total_sales"] or 0 for r in before.collect()) < sum(r["total_sales"] or 0 for r in after.collect())
+    replaces = [row.load_id for row in log.where("operation = 'replace' and committed_at is not null").orderBy("load_id").collect()]
+    assert len(replaces) > 1
+    for until in (replaces[-1] - 1, replaces[-1]):
+        known = log.where(F.col("load_id") <= until)
+        expected = monthly_sales(current_rows(feed, known)).collect()
+        assert monthly.monthly_totals(spark, table, known).collect() == expected
+
+
+class Deliveries:
+    """An inbound folder that the feed and the delivery log of ``source`` reach piece by piece."""
+
+    def __init__(self, spark, source, folder):
+        self.spark, self.folder, self.number = spark, folder, 0
+        self.tables = {"rows": order_feed(spark, source), "notices": spark.read.parquet(f"{source}/load_batches.parquet")}
+
+    def bring(self, name, condition):
+        self.number += 1
+        deliver(self.tables[name], f"{self.folder}/{name}", condition, f"part{self.number}")
+
+    def take_up(self, tables):
+        sales_tables.take_up_deliveries(parquet_stream(self.spark, f"{self.folder}/rows/*"), parquet_stream(self.spark, f"{self.folder}/notices/*"), tables)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_streamed_sales_tables_do_not_depend_on_the_order_of_arrival(spark, scratch, folder):
+    source = scale(folder)
+    expected = duckdb_over(source).execute(SCAN_TABLE_SQL).fetchall()
+    orders = [[("rows", "hash(order_id) % 2 = 0"), ("notices", "batch_id % 3 = 0"), ("rows", "coalesce(hash(order_id) % 2, 1) <> 0"), ("notices", "batch_id % 3 <> 0")],
+              [("notices", "batch_id > 2"), ("rows", "batch_id > 3"), ("notices", "batch_id <= 2"), ("rows", "batch_id <= 3")]]
+    for place, pieces in enumerate(orders):
+        deliveries, tables = Deliveries(spark, source, f"{scratch}/in{place}"), f"{scratch}/out{place}"
+        for name in ("rows", "notices"):
+            deliveries.bring(name, "false")
+        for piece in pieces:
+            deliveries.bring(*piece)
+            deliveries.take_up(tables)
+        deliveries.take_up(tables)
+        assert_same_rows(sales_tables.read_current_sales(spark, tables).collect(), expected)
+
+
+def test_readers_see_published_deliveries_only(spark, scratch, monkeypatch):
+    source = scale("sf0.001")
+    deliveries, tables = Deliveries(spark, source, f"{scratch}/in"), f"{scratch}/out"
+    log = load_batches(spark, source)
+    first = log.where("operation = 'replace' and committed_at is not null").agg(F.min("load_id")).first()[0]
+    deliveries.bring("rows", f"batch_id <= {first}")
+    deliveries.bring("notices", f"batch_id <= {first}")
+    assert sales_tables.read_current_sales(spark, tables).count() == 0
+    deliveries.take_up(tables)
+    before = as_multiset(sales_tables.read_current_sales(spark, tables).collect())
+    assert before == as_multiset(current_rows(deliveries.tables["rows"], log.where(F.col("load_id") <= first)).collect())
+    deliveries.bring("rows", f"batch_id > {first}")
+    deliveries.bring("notices", f"batch_id > {first}")
+    # A round that stops after taking up the notices, before the rows.
+    take_up = sales_tables._take_up
+
+    def stop_before_rows(stream, name, folder):
+        if name == "rows":
+            raise KeyboardInterrupt
+        return take_up(stream, name, folder)
+
+    monkeypatch.setattr(sales_tables, "_take_up", stop_before_rows)
+    with pytest.raises(KeyboardInterrupt):
+        deliveries.take_up(tables)
+    monkeypatch.setattr(sales_tables, "_take_up", take_up)
+    assert as_multiset(sales_tables.read_current_sales(spark, tables).collect()) == before
+    deliveries.take_up(tables)
+    assert_same_rows(sales_tables.read_current_sales(spark, tables).collect(), duckdb_over(source).execute(SCAN_TABLE_SQL).fetchall())
+
+
+def test_running_load_takes_up_what_arrives_and_stops(spark, scratch):
+    source, inbound, tables, stop = scale("sf0.001"), f"{scratch}/in", f"{scratch}/out", threading.Event()
+    spark.read.parquet(f"{source}/load_batches.parquet").write.parquet(f"{inbound}/load_batches.parquet")
+    feed = order_feed(spark, source)
+    feed.where("batch_id <= 2").write.parquet(f"{inbound}/order_feed.parquet")
+    load = threading.Thread(target=sales_tables.keep_current, args=(spark, inbound, tables, 0.1, stop))
+    load.start()
+    feed.where("batch_id > 2").write.mode("append").parquet(f"{inbound}/order_feed.parquet")
+    expected = current_rows(feed, load_batches(spark, source)).count()
+    patience = time.monotonic() + 60
+    while sales_tables.read_current_sales(spark, tables).count() != expected and time.monotonic() < patience:
+        time.sleep(0.5)
+    stop.set()
+    load.join()
+    assert sales_tables.read_current_sales(spark, tables).count() == expected
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
