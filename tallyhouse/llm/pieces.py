@@ -42,6 +42,7 @@ class Pieces:
                 self.ids[piece], self.ranks[piece] = number, -model.get_score(number)
         # Only white space is cut at: a unit is a run of blanks and what follows up to the next blank.
         inside = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        self.cuts_at_blanks = not inside
         self.units = re.compile(r".+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL).findall
 
     @classmethod

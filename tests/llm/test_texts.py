@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm import languages, text_quality, toxicity
+from tallyhouse.llm import languages, text_quality, toxicity, varied_segments
 from tallyhouse.llm.benchmark_leaks import benchmark_leaks
 from tallyhouse.llm.pieces import Pieces
 from tallyhouse.llm.token_counts import MODEL, count_tokens
@@ -117,3 +117,19 @@ def test_models_of_nothing(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {row.predicted for row in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()} == {0}
     assert {row.doc_id: row.kept for row in text_quality.judge_quality(docs, nothing).collect()} == {1: True, 2: False}
+
+
+def test_words_merged_together_are_cut_as_one_by_one(monkeypatch):
+    rnd = random.Random(6)
+    texts = [*ODD_TEXTS, *("".join(rnd.choices("aeinrst ▁é🎉", k=rnd.randint(1, 200))) for _ in range(200))]
+    segmenter = Segmenter(Pieces(MODEL_PATH), dropout=0.3)
+    together = segmenter.encode_all(texts, list(range(len(texts))))
+    monkeypatch.setattr(varied_segments, "WIDTHS", (1,))
+    alone = segmenter.encode_all(texts, list(range(len(texts))))
+    assert all(np.array_equal(*both) for both in zip(together, alone))
+
+
+def test_segments_of_no_rows_and_of_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "international words " * 9)] * 3, "doc_id long, text string")
+    assert len({tuple(row.token_ids) for row in encode_varied(docs, MODEL_PATH, dropout=0.3).collect()}) == 1
+    assert encode_varied(docs.limit(0), MODEL_PATH).count() == 0
