@@ -66,7 +66,10 @@ class WordIndex:
         self.suffixes = self._sorted_suffixes()
         self.before = self.ring[self.suffixes - 1]
         # A suffix with one more symbol in front ranks by that symbol, and then as it did without it.
-        self._longer = np.sort(self.before * self.size + np.arange(self.size))
+        order = np.argsort(self.before, kind="stable")
+        self._longer = self.before[order] * self.size + order
+        self._rank_longer = np.empty_like(order)
+        self._rank_longer[order] = np.arange(self.size)
 
     def _sorted_suffixes(self) -> np.ndarray:
         """The places of the ring in the order of what follows them, found by doubling the length compared."""
@@ -83,8 +86,13 @@ class WordIndex:
 
     def extend(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank intervals of the suffixes in ``low`` to ``high`` with ``symbols`` put in front."""
-        return (np.searchsorted(self._longer, symbols * self.size + low),
-                np.searchsorted(self._longer, symbols * self.size + high))
+        # Where a single suffix is left, what stands before it is known.
+        longer_low = self._rank_longer[np.minimum(low, self.size - 1)]
+        longer_high = longer_low + (self.before[np.minimum(low, self.size - 1)] == symbols)
+        several = np.flatnonzero(high - low > 1)
+        for bound, longer in ((low, longer_low), (high, longer_high)):
+            longer[several] = np.searchsorted(self._longer, symbols[several] * self.size + bound[several])
+        return longer_low, longer_high
 
     def symbols_before(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(interval, symbol)`` of the letters that may stand before the suffixes of each interval."""
@@ -129,6 +137,7 @@ def near_words(words: list[str], asking: list[str], exact: np.ndarray) -> tuple[
         asks, left, low, high = erring = clean[:, lengths[clean[0]] - clean[1] >= exact[clean[0]]]
         which, put = index.symbols_before(low, high)
         low, high = index.extend(put, low[which], high[which])
+        which, put, low, high = (values[low < high] for values in (which, put, low, high))
         added = np.stack((asks[which], left[which], low, high))
         open_ = added[:, left[which] > 0]
         replaced = open_[:, symbols[begins[open_[0]] + open_[1] - 1] != put[left[which] > 0]]
@@ -144,6 +153,8 @@ def _search(group: pd.DataFrame) -> pd.DataFrame:
     """``word, near, near_n`` within a group of words that were placed by their last or by their first halves."""
     backwards = group["side"].iloc[0] == "first"
     held, asking = group[group["held"]], group[group["asks"]].drop_duplicates("word")
+    # Searches that go the same way follow each other.
+    asking = asking.sort_values("half", key=lambda halves: halves if backwards else halves.str[::-1])
     counts = dict(zip(held["word"], held["n"]))
     if not len(held) or not len(asking):
         return pd.DataFrame(columns=["word", "near", "near_n"], dtype=object)
