@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.storage import saved
+from tallyhouse.llm.storage import written
 from tallyhouse.operators.joins import has_at_most, maybe_broadcast
 from tallyhouse.sources.raw import read_table
 
@@ -96,10 +96,10 @@ def find_secrets(documents: DataFrame, owner: str = "source") -> DataFrame:
     columns are ignored.
     """
     texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(owner).alias("owner"), "text")
-    scanned = saved(texts.select("row", "doc_id", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("row "), "row")).alias("document"),
+    scanned = written(texts.select("row", "doc_id", F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("row "), "row")).alias("document"),
                                  "owner", F.array(*[_matches(number, kind) for number, kind in enumerate(KINDS)]).alias("matches")))
-    spans = saved(_unlabelled_alone(_located(scanned)))
-    examples = saved(copied_examples(spans))
+    spans = written(_unlabelled_alone(_located(scanned)))
+    examples = written(copied_examples(spans))
     kinds = F.array(*[F.lit(kind.name) for kind in KINDS])
     listed = (spans.join(maybe_broadcast(examples, has_at_most(examples)), "value", "left")
               .withColumn("live", F.col("n_owners").isNull())

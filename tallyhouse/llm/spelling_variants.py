@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.storage import saved
+from tallyhouse.llm.storage import written
 
 LEAST_LETTERS = 7
 LEAST_COUNT = 2
@@ -182,7 +182,7 @@ def find_near_words(vocabulary: DataFrame) -> DataFrame:
         placed = vocabulary.select("word", "n", F.explode(sizes).alias("size"), F.lit(side).alias("side"), own.alias("own"))
         half = F.expr("left(word, int(size))" if side == "first" else "right(word, int(size))")
         sides.append(placed.select("side", half.alias("half"), "word", "n", (F.col("size") == F.col("own")).alias("asks")))
-    placed = saved(sides[0].union(sides[1]))
+    placed = written(sides[0].union(sides[1]))
 
     # A half that very many words share is dealt over several indexes, and its words ask all of them.
     crowded = (placed.groupBy("side", "half").agg(F.count("*").alias("words"))
@@ -209,7 +209,7 @@ def group_spellings(vocabulary: DataFrame) -> DataFrame:
     near = (find_near_words(vocabulary).groupBy("word")
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("minus_n"), "near")).alias("best")))
     is_form = -F.col("best.minus_n") >= FORM_RATIO * F.col("n")
-    words = saved(vocabulary.join(near, "word", "left")
+    words = written(vocabulary.join(near, "word", "left")
                   .select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
                           F.when(is_form, F.col("best.near")).alias("form"), F.when(is_form, -F.col("best.minus_n")).alias("form_n")))
 
@@ -217,7 +217,7 @@ def group_spellings(vocabulary: DataFrame) -> DataFrame:
     forms = words.where("form is not null").select(F.col("word").alias("root"), F.col("form").alias("next"))
     roots = forms.toDF("word", "root")
     while not roots.join(forms, "root").isEmpty():
-        roots = saved(roots.join(forms, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
+        roots = written(roots.join(forms, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
     return (words.join(roots, "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
 
@@ -228,4 +228,4 @@ def spelling_variants(documents: DataFrame) -> DataFrame:
     Words are runs of Latin letters. Null and empty texts have none; repeated rows count each time. Other
     columns are ignored.
     """
-    return group_spellings(saved(count_words(documents)))
+    return group_spellings(written(count_words(documents)))

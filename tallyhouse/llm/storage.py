@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import shared_dir
@@ -20,13 +21,27 @@ def delete_at_exit(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df``, computed once and written to the shared folder, so that it survives lost executors.
+def written(df: DataFrame) -> DataFrame:
+    """``df``, computed once and written to the shared folder as Parquet, so that it survives lost executors.
 
-    The files are deleted when the application ends.
+    It is read back in as few partitions as its size needs. The files are deleted when the application ends.
     """
     spark = df.sparkSession
     folder = step_folder(spark)
     df.write.parquet(folder)
     delete_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df``, computed once and written to the shared checkpoint folder, with its partitions as they are.
+
+    A reliable checkpoint survives lost executors. It evaluates its input twice, so the rows are
+    held on the executors' disks meanwhile; if those are lost, Spark computes them again.
+    """
+    shared_dir(df.sparkSession)
+    held = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        return held.checkpoint()
+    finally:
+        held.unpersist()

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.storage import saved
+from tallyhouse.llm.storage import written
 from tallyhouse.sources.raw import read_table
 
 BUCKETS = 10_000
@@ -173,13 +173,13 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = DRAWN_PERCE
     weighed = weigh_documents(documents, bucket_gains(bucket_counts(documents), bucket_counts(target)))
     draw = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.col("doc_id").cast("string")), 256), 1, 8), 16, 10)
     noise = F.floor(-1000 * F.log(-F.log((draw.cast("double") + 0.5) / (1 << 32))))
-    scored = saved(weighed.withColumn("score", F.col("weight") + noise))
+    scored = written(weighed.withColumn("score", F.col("weight") + noise))
 
     # The noise spreads equal weights over thousands of scores, so that each score has few documents, and all
     # scores together are few enough to be added up in one task.
     eligible = (F.col("n_words") >= LEAST_WORDS) & F.col("score").isNotNull()
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    per_score = saved(scored.where(eligible).groupBy("score").agg(F.count("*").alias("n"))
+    per_score = written(scored.where(eligible).groupBy("score").agg(F.count("*").alias("n"))
                       .select("score", "n", F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("n_higher")))
     drawn = (per_score.agg(F.sum("n")).first()[0] or 0) * percent // 100
     lowest = per_score.where(F.col("n_higher") < drawn).agg(F.min("score")).first()[0]

@@ -63,6 +63,25 @@ def test_near_copies_equal_brute_force(spark):
         i: (len(sets[i]), roots[i], roots[i] == i) for i in sets}
 
 
+def test_crowds_just_under_the_threshold_equal_brute_force(spark):
+    rnd = random.Random(9)
+    words = _sentence(rnd, 150).split()
+    texts = {}
+    for _ in range(160):
+        copy = list(words)
+        for place in rnd.sample(range(0, 150, 5), rnd.randint(1, 7)):
+            copy[place] = rnd.choice(["changed", "".join(rnd.choices("xyz", k=9))])
+        for _ in range(rnd.choice([0, 0, 3])):
+            del copy[rnd.randrange(len(copy))]
+        texts[" ".join(copy[:rnd.choice([150, 150, 120])])] = None
+    sets = dict(enumerate(map(_shingles, texts)))
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    roots = _roots(links, sets)
+    assert len(set(roots.values())) > 15
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {row.doc_id: row.component_id for row in found} == roots
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0
