@@ -126,6 +126,8 @@ class Labeller:
         waiting, size = [], 0
         for text in texts:
             words = _words((text or "").lower()) if self._model.languages else []
+            # The pattern takes number signs such as ½ for letters; alone they make no text.
+            words = words if any(map(str.isalpha, chain.from_iterable(words))) else []
             waiting.append((np.array(list(map(len, words)), np.int32), self._word_scores(words)))
             size += len(words)
             if size >= _WORDS_AT_ONCE:

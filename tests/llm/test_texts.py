@@ -91,10 +91,10 @@ def test_best_paths_equal_brute_force():
 
 def test_languages_of_mixed_and_wordless_texts(spark):
     model = languages.fit([("en", "the cat and the dog are with this man " * 9), ("ru", "и это не так как было у нас " * 9)])
-    rows = [(1, "the dog and the man это не было у нас как так и это"), (2, "12 !"), (3, None), (4, "the man")]
+    rows = [(1, "the dog and the man это не было у нас как так и это"), (2, "12 !"), (3, None), (4, "the man"), (5, "½ 5 ²")]
     found = {row.doc_id: row for row in languages.label_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
     assert [span.lang for span in found[1].spans] == ["en", "ru"]
-    assert [(found[i].lang_pred, found[i].score) for i in (2, 3, 4)] == [("und", 0.0), ("und", 0.0), ("en", 1.0)]
+    assert [(found[i].lang_pred, found[i].score) for i in (2, 3, 4, 5)] == [("und", 0.0), ("und", 0.0), ("en", 1.0), ("und", 0.0)]
 
 
 def test_held_out_accuracy(spark):
