@@ -23,12 +23,15 @@ LEADER_ROUNDS = 2
 
 
 def link_bucket_mates(crowded: DataFrame, alike: Callable[[Column, Column], Column],
-                      verify: Callable[[DataFrame], DataFrame], contract: bool = False) -> DataFrame:
+                      verify: Callable[[DataFrame], DataFrame], contract: bool = False,
+                      link_rest: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """``(node, component)`` of the entries linked to a smaller one, as ``connected_components`` gives it.
 
     ``crowded`` has the columns ``bucket``, ``node`` (an integer) and ``sketch`` (a struct), for the
     buckets with more than one node. ``alike`` is a cheap test of two sketches that no similar pair
     fails; ``verify`` takes distinct pairs ``(a, b)`` with a < b and returns the similar ones.
+    ``link_rest`` may replace the comparison of all remaining pairs: it takes the entries of the buckets that
+    hold several components, with their ``component`` and ``weight``, and returns the links between them.
     """
     sizes = crowded.groupBy("bucket").agg(F.count("*").alias("mates"))
     weights = crowded.join(sizes, "bucket").groupBy("node").agg(F.sum("mates").alias("weight"))
@@ -38,10 +41,11 @@ def link_bucket_mates(crowded: DataFrame, alike: Callable[[Column, Column], Colu
     for round_number in range(LEADER_ROUNDS + 1):
         entries = crowded.withColumn("component", F.col("node")) if components is None else _open_buckets(crowded, components)
         if round_number < LEADER_ROUNDS:
-            pairs = _with_leaders(entries, alike, round_number)
+            found = saved(verify(_with_leaders(entries, alike, round_number)))
+        elif link_rest:
+            found = saved(link_rest(entries))
         else:
-            pairs = _between_components(entries, alike)
-        found = saved(verify(pairs))
+            found = saved(verify(_between_components(entries, alike)))
         links = found if links is None else links.union(found)
         if components is None or not found.isEmpty():
             components = connected_components(links, contract)

@@ -20,19 +20,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.candidates import link_bucket_mates
+from tallyhouse.llm.edited_copies import SHINGLE_WORDS, link_edited_copies
 from tallyhouse.llm.storage import saved
 from tallyhouse.llm.words import WordHasher, mix, shingles
 from tallyhouse.operators.joins import BROADCAST_MAX_ROWS, maybe_broadcast
 from tallyhouse.sources.raw import read_table
 
 SIMILARITY = 75
-SHINGLE_WORDS = 5
 BANDS = 32
 BAND_SLOTS = 4
 SLOTS = BANDS * BAND_SLOTS
 # Of the 128 slots' lowest bits, how many may differ between documents worth comparing. At the
 # threshold 16 differ on average, with a standard deviation of 3.7.
 MAX_BIT_DISTANCE = 36
+# Documents with nothing in common differ in 64 bits on average, with a standard deviation of 5.7.
+MAX_AKIN_DISTANCE = 48
 
 _LEVEL_STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -91,12 +93,20 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_shingles", "digest", "bands", "bits_1", "bits_2"])
 
 
+def _differing_bits(one: Column, other: Column) -> Column:
+    return (F.bit_count(one["bits_1"].bitwiseXOR(other["bits_1"]))
+            + F.bit_count(one["bits_2"].bitwiseXOR(other["bits_2"])))
+
+
+def _akin(one: Column, other: Column) -> Column:
+    """Whether two documents seem to have a good part of their text in common."""
+    return _differing_bits(one, other) <= MAX_AKIN_DISTANCE
+
+
 def _alike(one: Column, other: Column) -> Column:
     """Whether the sizes and signature bits of two documents allow enough similarity."""
-    differing = (F.bit_count(one["bits_1"].bitwiseXOR(other["bits_1"]))
-                 + F.bit_count(one["bits_2"].bitwiseXOR(other["bits_2"])))
     smaller, larger = F.least(one["n_shingles"], other["n_shingles"]), F.greatest(one["n_shingles"], other["n_shingles"])
-    return (differing <= MAX_BIT_DISTANCE) & (smaller * 100 >= larger * SIMILARITY)
+    return (_differing_bits(one, other) <= MAX_BIT_DISTANCE) & (smaller * 100 >= larger * SIMILARITY)
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +156,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                 .join(compared.select(F.col("doc_id").alias("a"), F.col("text").alias("a_text")), "a")
                 .select("a", "b", "a_text", "b_text").mapInArrow(_confirm, "a long, b long"))
 
-    components = link_bucket_mates(crowded, _alike, verify, contract=True)
+    components = link_bucket_mates(crowded, _alike, verify, contract=True,
+                                   link_rest=lambda entries: link_edited_copies(entries, compared, _akin, _alike, verify))
     of_digest = (distinct.select("digest", "node").join(components, "node", "left")
                  .select("digest", F.coalesce("component", "node").alias("component_id")))
     return (described.select("doc_id", "n_shingles", "digest").join(of_digest, "digest", "left")

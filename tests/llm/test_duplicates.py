@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.edited_copies import differences
 from tallyhouse.llm.near_duplicates import near_duplicates
 from tallyhouse.llm.repeated_lines import remove_repeated_lines, similar_lines
 
@@ -82,6 +85,22 @@ def test_crowds_just_under_the_threshold_equal_brute_force(spark):
     assert {row.doc_id: row.component_id for row in found} == roots
 
 
+def test_linked_documents_share_one_of_their_first_differences():
+    rnd = random.Random(4)
+    original = set(range(1000, 1060))
+    linked = 0
+    for _ in range(4000):
+        common = original - set(rnd.sample(sorted(original), rnd.randint(0, 25))) | set(rnd.sample(range(2000), rnd.randint(0, 25)))
+        pair = [common ^ set(rnd.sample(range(900, 1100), rnd.randint(0, 9))) for _ in range(2)]
+        (*_, far, one, _, n_far), (*_, other, n_any, _) = (
+            differences(np.array(sorted(text)), np.array(sorted(original))) for text in pair)
+        assert far == (100 * len(pair[0] & original) < 75 * len(pair[0] | original))
+        if far and 100 * len(pair[0] & pair[1]) >= 75 * len(pair[0] | pair[1]):
+            linked += 1
+            assert set(one[:n_far].tolist()) & set(other[:n_any].tolist())
+    assert linked > 500
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0
