@@ -10,8 +10,9 @@ exactly when
 Documents that are linked to p are in one
 component already. Any other document x has ``4 r_x + 3 a_x > |p|``, so it must share more than
 ``(4 r_y + 3 a_y) / 7`` differences with y to be linked to it. It is therefore enough to join the first
-differences of both, added shingles first, as these are rare: if too few were left out to reach that number,
-one of the first ones is shared. No linked pair is missed.
+differences of both, rarest first: if too few were left out to reach that number, one of the first ones is
+shared. No linked pair is missed. Differences that nearly all documents have, because p itself was edited, come
+last and are left out.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.storage import saved
@@ -50,8 +51,8 @@ def _originals(entries: DataFrame, akin: Callable[[Column, Column], Column]) ->
 def differences(text: np.ndarray, original: np.ndarray) -> tuple[int, int, bool, np.ndarray, int, int]:
     """``removed, added, far, differences, n_any, n_far`` of two sets of shingles (sorted numbers).
 
-    The first ``n_any`` differences are looked up for every document, the first ``n_far`` for those that
-    are not linked to the original.
+    In any order that all documents share, the first ``n_any`` differences are to be looked up for every
+    document, and the first ``n_far`` for those that are not linked to the original.
     """
     added = np.setdiff1d(text, original, assume_unique=True)
     removed = np.setdiff1d(original, text, assume_unique=True)
@@ -60,7 +61,7 @@ def differences(text: np.ndarray, original: np.ndarray) -> tuple[int, int, bool,
     far = needed > len(original)
     n_any = total - needed // 7
     n_far = total - -(-(needed - len(original)) // 7) + 1 if far else 0
-    return len(removed), len(added), far, np.concatenate((added, removed))[:max(n_any, n_far)], n_any, n_far
+    return len(removed), len(added), far, np.concatenate((added, removed)), n_any, n_far
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,12 +86,20 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sharing_differences(copies: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of copies of one original that may be linked though one of them is far from it."""
-    each = saved(copies.select("node", "original", "size", "removed", "added", "component", "n_any", "n_far",
-                               F.posexplode("differences").alias("place", "difference")).drop("differences"))
-    far, other = each.where("place < n_far").alias("l"), each.where("place < n_any").alias("r")
+    crowds = copies.where("far").select("original").distinct()
+    each = saved(copies.join(crowds, "original")
+                 .select("node", "original", "size", "removed", "added", "component", "n_any", "n_far",
+                         F.explode("differences").alias("difference")))
+    counts = each.groupBy("original", "difference").agg(F.count("*").alias("holders")).where("holders > 1")
+    rarest_first = Window.partitionBy("node").orderBy(F.coalesce("holders", F.lit(1)), "difference")
+    each = saved(each.join(counts, ["original", "difference"], "left").withColumn("place", F.row_number().over(rarest_first))
+                 .where("holders > 1 and place <= greatest(n_any, n_far)"))
+    # From the first difference that two documents share, only as many can follow as either has left.
+    far, other = each.where("place <= n_far").alias("l"), each.where("place <= n_any").alias("r")
     return (far.join(other, F.expr("""
                 l.original = r.original and l.difference = r.difference and l.component <> r.component
-                and 7 * (least(l.removed, r.removed) + least(l.added, r.added))
+                and 7 * least(l.removed + l.added - l.place + 1, r.removed + r.added - r.place + 1,
+                              least(l.removed, r.removed) + least(l.added, r.added))
                     >= 4 * (l.removed + r.removed) + 3 * (l.added + r.added) - l.size"""))
             .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct())
 
