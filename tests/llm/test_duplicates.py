@@ -7,10 +7,12 @@ import re
 
 import numpy as np
 
+from tallyhouse.llm import repeated_lines
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.edited_copies import differences
 from tallyhouse.llm.near_duplicates import near_duplicates
 from tallyhouse.llm.repeated_lines import remove_repeated_lines, similar_lines
+from tallyhouse.llm.storage import written
 
 
 def _sentence(rnd, count):
@@ -145,3 +147,26 @@ def test_similar_lines_equal_brute_force(spark):
     assert missed == []
     assert all(pairs[node // 2][0] == pairs[component // 2][0] for node, component in found.items())
     assert len(expected) > 300
+
+
+def test_frequent_lines_stay_once_however_they_are_joined(spark, monkeypatch):
+    rnd = random.Random(3)
+    often, seldom = _sentence(rnd, 20), _sentence(rnd, 6)
+    rows = [(i, f"{often}\n{_sentence(rnd, 12)}\n{_edited(rnd, seldom, 1)}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {i: text if i == 0 else text.split("\n")[1] for i, text in rows}
+    assert dict(remove_repeated_lines(docs).collect()) == expected
+    monkeypatch.setattr(repeated_lines, "BROADCAST_MAX_ROWS", 10)
+    monkeypatch.setattr(repeated_lines, "SMALL_BUCKET", 3)
+    assert dict(remove_repeated_lines(docs).collect()) == expected
+
+
+def test_written_steps_leave_no_shuffled_data_behind(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle")}
+
+    before = shuffled()
+    kept = written(spark.range(1000).repartition(5, "id"))
+    assert shuffled() <= before
+    assert kept.count() == 1000
