@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -110,6 +112,43 @@ def test_held_out_accuracy(spark):
     assert judged["kept"][good].mean() > 0.95 and judged["kept"][~good].mean() < 0.1
 
 
+def _plain_perplexity(trusted, text):
+    """Interpolated modified Kneser-Ney over four characters, one run at a time."""
+    runs = lambda line: [("\n\n\n" + line)[i:i + 4] for i in range(len(line))]
+    levels = {4: Counter(run for line in trusted for run in runs(line))}
+    for order in (3, 2, 1):
+        levels[order] = Counter(run[1:] for run in levels[order + 1])
+    cuts = {}
+    for order, level in levels.items():
+        n = [1 + sum(count == k for count in level.values()) for k in range(1, 5)]
+        cuts[order] = [min(max(k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+
+    def chance(run):
+        if not run:
+            return 1 / (len(levels[1]) + 1)
+        level, cut = levels[len(run)], cuts[len(run)]
+        mates = [count for other, count in level.items() if other[:-1] == run[:-1]]
+        if not mates:
+            return chance(run[1:])
+        taken = sum(cut[min(count, 3) - 1] for count in mates)
+        own = level[run] - cut[min(level[run], 3) - 1] if run in level else 0
+        return (own + taken * chance(run[1:])) / sum(mates)
+
+    return math.exp(-sum(math.log(chance(run)) for run in runs(text)) / len(text))
+
+
+def test_perplexities_equal_a_plain_model_in_any_script(spark):
+    # Texts made up for this test; the last ones are words of the first ones with their letters in another order.
+    texts = ["the cat sat on the mat, the cat ate", "это не так как было у нас и это не так", "今天天气很好，我们今天去公园。",
+             "The Cat 🎉 sat", "eht tac tas no eht tam", "отэ ен кат как олыб у сан", "好很气天天今，园公去们我", "the cat sat on the mat, the cat ate"]
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    found = {row.doc_id: row for row in text_quality.judge_quality(docs, docs.where("doc_id < 3").select("doc_id")).collect()}
+    for i, text in enumerate(texts):
+        if "🎉" not in text:
+            assert found[i].perplexity == pytest.approx(_plain_perplexity(texts[:3], text), rel=1e-9)
+    assert [found[i].kept for i in range(7)] == [True, True, True, False, False, False, False]
+
+
 def test_models_of_nothing(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
     nothing = docs.limit(0)
