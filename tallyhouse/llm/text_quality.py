@@ -29,6 +29,10 @@ ORDER = 4
 TRUSTED_QUANTILE = 0.98
 # The runs of all documents take several times the space of their texts, so they are shuffled in so many turns.
 TURNS = 8
+# Runs of the model in one shard. A text gives one partial sum per shard, so their number follows the model alone.
+SHARD_RUNS = 1 << 20
+# Characters of the texts that meet one shard at a time; the shard is copied for each such block of texts.
+BLOCK_UNITS = 1 << 22
 
 _UNIT_BITS = 16
 _PIECE_UNITS = 1 << 20
@@ -131,10 +135,11 @@ def _add_up(texts: pa.Table, chances: pa.Table) -> pa.Table:
                      "count": np.bincount(owners, counts, len(sizes)).astype(np.int64)})
 
 
-def perplexities(documents: DataFrame, chances: DataFrame) -> DataFrame:
-    """``doc_id, lang, perplexity``; null and empty texts have none. ``chances`` holds every run of the texts."""
-    shards = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def partial_sums(texts: DataFrame, chances: DataFrame, shards: int, blocks: int) -> DataFrame:
+    """``text_id, total, count``: the log probabilities and the number of the runs of ``texts``, added up per shard.
 
+    ``chances`` is dealt to ``shards`` shards. Each meets the texts in ``blocks`` groups.
+    """
     def dealt(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         """One row per shard, with the runs of all these texts that belong there, text by text."""
         text_ids, grams, counts = zip(*found)
@@ -146,10 +151,11 @@ def perplexities(documents: DataFrame, chances: DataFrame) -> DataFrame:
         ends = np.concatenate(([0], np.cumsum(np.bincount(shard, minlength=shards)))).astype(np.int32)
         every = np.arange(shards + 1, dtype=np.int32) * len(found)
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(shards)), pa.ListArray.from_arrays(every, np.tile(text_ids, shards)),
+            [pa.array(np.arange(shards)), pa.array(np.full(shards, text_ids[0] // TURNS % blocks)),
+             pa.ListArray.from_arrays(every, np.tile(text_ids, shards)),
              pa.ListArray.from_arrays(every, sizes), pa.ListArray.from_arrays(ends, grams[order]),
              pa.ListArray.from_arrays(ends, counts[order].astype(np.int32))],
-            names=["shard", "text_ids", "sizes", "grams", "counts"])
+            names=["shard", "block", "text_ids", "sizes", "grams", "counts"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -158,19 +164,28 @@ def perplexities(documents: DataFrame, chances: DataFrame) -> DataFrame:
                 for grams in _grams(text.as_py()):
                     found.append((text_id, *np.unique(grams, return_counts=True)))
                     size += len(found[-1][1])
-                    if size >= _PIECE_UNITS // 4:
+                    if size >= _PIECE_UNITS // 16:
                         yield dealt(found)
                         found, size = [], 0
         if found:
             yield dealt(found)
 
+    sharded = (chances.withColumn("shard", F.expr(f"pmod(pmod(gram, {_SCATTER}), {shards})"))
+               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))))
+    columns = "shard long, block long, text_ids array<long>, sizes array<int>, grams array<long>, counts array<int>"
+    return (texts.mapInArrow(deal, columns).groupBy("shard", "block").cogroup(sharded.groupBy("shard", "block"))
+            .applyInArrow(_add_up, "text_id long, total double, count long"))
+
+
+def perplexities(documents: DataFrame, chances: DataFrame) -> DataFrame:
+    """``doc_id, lang, perplexity``; null and empty texts have none. ``chances`` holds every run of the texts."""
     # Equal texts share an id. Their sums and numbers are added up together, which leaves the perplexity as it is.
     text = F.col("text").cast("string")
+    units = documents.agg(F.sum(F.length(text))).first()[0] or 0
+    shards = chances.count() // SHARD_RUNS + 1
+    blocks = units // (TURNS * shards * BLOCK_UNITS) + 1
     texts = spread_for_cpu(documents.select(F.xxhash64(text).alias("text_id"), text.alias("text")))
-    sharded = chances.withColumn("shard", F.expr(f"pmod(pmod(gram, {_SCATTER}), {shards})")).groupBy("shard")
-    turns = [written(texts.where(F.expr(f"pmod(text_id, {TURNS})") == turn)
-                     .mapInArrow(deal, "shard long, text_ids array<long>, sizes array<int>, grams array<long>, counts array<int>")
-                     .groupBy("shard").cogroup(sharded).applyInArrow(_add_up, "text_id long, total double, count long")
+    turns = [written(partial_sums(texts.where(F.expr(f"pmod(text_id, {TURNS})") == turn), chances, shards, blocks)
                      .groupBy("text_id").agg(F.exp(-F.sum("total") / F.sum("count")).alias("perplexity")))
              for turn in range(TURNS)]
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),

@@ -149,6 +149,22 @@ def test_perplexities_equal_a_plain_model_in_any_script(spark):
     assert [found[i].kept for i in range(7)] == [True, True, True, False, False, False, False]
 
 
+def test_partial_sums_follow_the_model_and_not_the_partitions(spark, monkeypatch):
+    rnd = random.Random(4)
+    # Letters drawn at random for this test.
+    docs = spark.createDataFrame([(i, "".join(rnd.choices("abcde ", k=200)), None) for i in range(60)],
+                                 "doc_id long, text string, lang string")
+    summed = []
+    real = text_quality.partial_sums
+    monkeypatch.setattr(text_quality, "partial_sums", lambda *args: summed.append(real(*args)) or summed[-1])
+    whole = text_quality.judge_quality(docs, docs.where("doc_id < 20").select("doc_id")).collect()
+    assert sum(sums.count() for sums in summed) == 60
+    monkeypatch.setattr(text_quality, "SHARD_RUNS", 300)
+    monkeypatch.setattr(text_quality, "BLOCK_UNITS", 100)
+    parts = text_quality.judge_quality(docs, docs.where("doc_id < 20").select("doc_id")).collect()
+    assert {row.doc_id: row.perplexity for row in parts} == pytest.approx({row.doc_id: row.perplexity for row in whole})
+
+
 def test_models_of_nothing(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id long, text string, lang string")
     nothing = docs.limit(0)
