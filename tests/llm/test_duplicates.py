@@ -9,6 +9,7 @@ import numpy as np
 
 from tallyhouse.llm import repeated_lines
 from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.edit_distance import maybe_within_edits
 from tallyhouse.llm.edited_copies import differences
 from tallyhouse.llm.near_duplicates import near_duplicates
 from tallyhouse.llm.repeated_lines import remove_repeated_lines, similar_lines
@@ -149,6 +150,19 @@ def test_similar_lines_equal_brute_force(spark):
     assert len(expected) > 300
 
 
+def test_no_pair_within_its_edits_is_ruled_out(spark):
+    rnd = random.Random(8)
+    rows = []
+    for i in range(1500):
+        line = _sentence(rnd, rnd.randint(1, 40)) + rnd.choice(["", "é🎉", "日本語"])
+        rows.append((i, -i, line, _edited(rnd, line, rnd.randint(0, len(line) // 8)) if i % 3 else _sentence(rnd, 9)))
+    pairs = spark.createDataFrame(rows, "a long, b long, a_line string, b_line string")
+    similar = "levenshtein(a_line, b_line) <= int(greatest(length(a_line), length(b_line)) * 10 / 100)"
+    left = pairs.mapInArrow(lambda batches: maybe_within_edits(batches, 10), pairs.schema)
+    assert sorted(left.where(similar).collect()) == sorted(pairs.where(similar).collect())
+    assert 300 < left.count() < 1100
+
+
 def test_frequent_lines_stay_once_however_they_are_joined(spark, monkeypatch):
     rnd = random.Random(3)
     often, seldom = _sentence(rnd, 20), _sentence(rnd, 6)
@@ -158,6 +172,7 @@ def test_frequent_lines_stay_once_however_they_are_joined(spark, monkeypatch):
     assert dict(remove_repeated_lines(docs).collect()) == expected
     monkeypatch.setattr(repeated_lines, "BROADCAST_MAX_ROWS", 10)
     monkeypatch.setattr(repeated_lines, "SMALL_BUCKET", 3)
+    monkeypatch.setattr(repeated_lines, "PAIRS_A_TURN", 20)
     assert dict(remove_repeated_lines(docs).collect()) == expected
 
 
