@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import repeated_lines
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.edit_distance import maybe_within_edits
 from tallyhouse.llm.edited_copies import differences
 from tallyhouse.llm.near_duplicates import near_duplicates
-from tallyhouse.llm.repeated_lines import remove_repeated_lines, similar_lines
+from tallyhouse.llm.repeated_lines import _maybe_within_edits, _surely_within_edits, remove_repeated_lines, similar_lines
 from tallyhouse.llm.storage import written
+from tallyhouse.session import shared_dir
 
 
 def _sentence(rnd, count):
@@ -185,3 +188,27 @@ def test_written_steps_leave_no_shuffled_data_behind(spark):
     kept = written(spark.range(1000).repartition(5, "id"))
     assert shuffled() <= before
     assert kept.count() == 1000
+
+
+def test_repeated_lines_leave_only_what_their_result_reads(spark):
+    steps = f"{shared_dir(spark)}/tallyhouse/steps"
+    before = set(os.listdir(steps)) if os.path.isdir(steps) else set()
+    rnd = random.Random(6)
+    line = _sentence(rnd, 20)
+    docs = spark.createDataFrame([(i, f"{_edited(rnd, line, 2)}\n{_sentence(rnd, 9)}") for i in range(12)], "doc_id long, text string")
+    found = remove_repeated_lines(docs)
+    assert len(set(os.listdir(steps)) - before) == 1
+    assert sum("\n" in row.text for row in found.collect()) == 1
+
+
+def test_early_answers_agree_with_the_edit_distance(spark):
+    rnd = random.Random(11)
+    lines = [_sentence(rnd, rnd.randint(1, 60)) for _ in range(60)] + ["é漢" * 70, "ab" * 90, ""]
+    pairs = [(line, _edited(rnd, line, edits) if line else line) for line in lines for edits in (0, 1, 4, 12, 30)]
+    found = (spark.createDataFrame(pairs, "a_line string, b_line string")
+             .withColumn("edits", F.expr("int(greatest(length(a_line), length(b_line)) * 10 / 100)"))
+             .select(F.expr("levenshtein(a_line, b_line) <= edits").alias("similar"),
+                     _maybe_within_edits().alias("maybe"), _surely_within_edits().alias("surely")).collect())
+    assert all(row.maybe for row in found if row.similar)
+    assert all(row.similar for row in found if row.surely)
+    assert sum(row.surely for row in found) > 100
