op4_token_counts: merge the new words of many texts together

Symptom: counting tokens took about 600 CPU seconds per GB of documents, nearly all of it in Python.
Evidence: most of that time went into merging the characters of words not yet remembered, one word and one pair at a time. The scan and the rest of the plan took 11 seconds per GB.
Fix: the words that are new in a group of texts are merged together with the arrays that the segmenter already uses, and then remembered. As merging is cheaper now, half as many words are remembered, which pays for the arrays.
Effect: at 0.6 GB of input CPU 811 -> 400 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 78 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7303 -> 3800 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 192 -> 95 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 196 -> 247 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,21 +3,22 @@
 The library's own tokenizer merges the two neighbouring symbols that give the best-ranked piece, the
 leftmost pair first among equals, until no pair is left. Merges never cross a place where the vocabulary
 has no piece with the same two characters side by side, so a text is cut there into short units, and
-each unit is merged once and remembered. Texts of any length need no more memory than their units.
+the values of units are remembered. Texts of any length need no more memory than their units.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
+MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Units remembered by one worker; beyond it, the half that was used less lately is forgotten.
-REMEMBERED_UNITS = 200_000
+REMEMBERED_UNITS = 100_000
 
 
 def share_model(spark: SparkSession, path: str) -> str:
@@ -95,18 +96,21 @@ class Pieces:
 
 
 class Memory(dict):
-    """Remembers ``make(key)``; when full, it forgets what was not asked for since it last filled up."""
+    """Remembers the values of keys; when full, it forgets what was not asked for since it last filled up.
 
-    def __init__(self, make: Callable, size: int = REMEMBERED_UNITS) -> None:
+    ``make`` gives the values of many keys at once.
+    """
+
+    def __init__(self, make: Callable[[list], Iterable], size: int = REMEMBERED_UNITS) -> None:
         super().__init__()
         self._make, self._size, self._older = make, size // 2, {}
 
-    def __missing__(self, key):
-        value = self._older.get(key)
-        if value is None:
-            value = self._make(key)
-        if len(self) >= self._size:
+    def prepare(self, keys: set) -> None:
+        """Have the value of every one of ``keys`` at hand until the next call."""
+        if len(self) + len(keys) > self._size:
             self._older = dict(self)
             self.clear()
-        self[key] = value
-        return value
+        missing = keys.difference(self)
+        new = list(missing.difference(self._older))
+        self.update((key, self._older[key]) for key in missing.intersection(self._older))
+        self.update(zip(new, self._make(new)))

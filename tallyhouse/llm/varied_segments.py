@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.pieces import SPACE, Pieces, share_model
-from tallyhouse.llm.token_counts import MODEL
+from tallyhouse.llm.pieces import MODEL, SPACE, Pieces, share_model
 from tallyhouse.llm.words import mix
 from tallyhouse.operators.partitioning import spread_for_cpu
 from tallyhouse.sources.raw import read_table
@@ -102,8 +101,9 @@ class Segmenter:
                 agenda, words, first, open_ = agenda[:, open_], words[open_], first[open_], np.arange(len(open_))
             place, merged = first[open_] % _PLACES, self._ranked[first[open_] // _PLACES]
             agenda[place, open_] = _NEVER
-            kept = ~self._skips(keys[words[open_]], merged, place)
-            place, merged, open_ = place[kept], merged[kept], open_[kept]
+            if self._skipped_below:
+                kept = ~self._skips(keys[words[open_]], merged, place)
+                place, merged, open_ = place[kept], merged[kept], open_[kept]
             word = words[open_]
             gone = after[place, word]
             follower, leader = after[gone, word], before[place, word]
@@ -122,6 +122,40 @@ class Segmenter:
         found = self._pieces.merge(unit, skip if self._skipped_below else None)[1]
         return np.array([self._symbol(symbol) if symbol else -1 for symbol in found])
 
+    def _merge_all(self, codes: np.ndarray, words: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The symbols left of the characters ``codes`` after all merges within words; -1 stands where one went into another.
+
+        Each word has its start in ``words``, its length and its key.
+        """
+        symbols = self._symbols[codes]
+        narrower = 1
+        for width in WIDTHS:
+            some = np.flatnonzero((lengths > narrower) & (lengths <= width))
+            for low in range(0, len(some), WORDS_AT_ONCE):
+                chosen = some[low:low + WORDS_AT_ONCE]
+                places = words[chosen] + np.arange(width)[:, None]
+                inside = np.arange(width)[:, None] < lengths[chosen]
+                merged = self._merge_together(np.where(inside, symbols[np.minimum(places, len(codes) - 1)], -1), keys[chosen])
+                symbols[places[inside]] = merged[inside]
+            narrower = width
+        for word in np.flatnonzero(lengths > narrower).tolist():
+            span = slice(words[word], words[word] + lengths[word])
+            symbols[span] = self._merge_alone(codes[span].astype(np.uint32).tobytes().decode("utf-32-le"), keys[word])
+        return symbols
+
+    def count_tokens(self, units: list[str]) -> list[int]:
+        """How many tokens each of ``units`` has: its characters less its merges, plus extra fallback bytes."""
+        if not units:
+            return []
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32).astype(np.int64)
+        lengths = np.array(list(map(len, units)))
+        starts = np.cumsum(lengths) - lengths
+        symbols = self._merge_all(codes, starts, lengths, np.zeros(len(units), np.uint64))
+        tokens = (symbols >= 0).astype(np.int64)
+        unknown = np.flatnonzero(symbols >= self._ids)
+        tokens[unknown] = [1 + self._pieces.fallback_bytes([character]) for character in map(chr, codes[unknown].tolist())]
+        return np.add.reduceat(tokens, starts).tolist()
+
     def encode_all(self, texts: list[str | None], doc_ids: list[int | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, one after the other, and where each text's ids begin, with the end."""
         # The library puts a blank before every text that is not empty.
@@ -145,21 +179,7 @@ class Segmenter:
         documents = mix(np.array([(doc_id or 0) % (1 << 64) for doc_id in doc_ids], np.uint64) * _GOLDEN + self._seed)
         keys = mix(documents[owners] + numbers.astype(np.uint64) * _GOLDEN)
 
-        symbols = self._symbols[codes]
-        narrower = 1
-        for width in WIDTHS:
-            some = np.flatnonzero((lengths > narrower) & (lengths <= width))
-            for low in range(0, len(some), WORDS_AT_ONCE):
-                chosen = some[low:low + WORDS_AT_ONCE]
-                places = words[chosen] + np.arange(width)[:, None]
-                inside = np.arange(width)[:, None] < lengths[chosen]
-                merged = self._merge_together(np.where(inside, symbols[np.minimum(places, len(codes) - 1)], -1), keys[chosen])
-                symbols[places[inside]] = merged[inside]
-            narrower = width
-        for word in np.flatnonzero(lengths > narrower).tolist():
-            span = slice(words[word], words[word] + lengths[word])
-            symbols[span] = self._merge_alone(codes[span].astype(np.uint32).tobytes().decode("utf-32-le"), keys[word])
-
+        symbols = self._merge_all(codes, words, lengths, keys)
         left = np.flatnonzero(symbols >= 0)
         return self._spell_unknown(symbols[left], np.searchsorted(left, starts))
 

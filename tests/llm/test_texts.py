@@ -12,10 +12,10 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm import languages, text_quality, toxicity, varied_segments
+from tallyhouse.llm import languages, text_quality, token_counts, toxicity, varied_segments
 from tallyhouse.llm.benchmark_leaks import benchmark_leaks
-from tallyhouse.llm.pieces import Pieces
-from tallyhouse.llm.token_counts import MODEL, count_tokens
+from tallyhouse.llm.pieces import Memory, Pieces
+from tallyhouse.llm.token_counts import MODEL, TokenCounter, count_tokens
 from tallyhouse.llm.varied_segments import Segmenter, decode_varied, encode_varied
 from tests.conftest import scale
 
@@ -38,6 +38,32 @@ def test_token_counts_equal_the_library(spark, odd):
         assert found[i][1:] == (len(text.encode()), count, count > 4096)
 
 
+def test_token_counts_do_not_depend_on_which_texts_are_taken_together(monkeypatch):
+    rnd = random.Random(8)
+    texts = [None, *ODD_TEXTS, *("".join(rnd.choices("aeinrst ▁é🎉\n.", k=rnd.randint(1, 200))) for _ in range(200))] * 2
+    library = SentencePieceProcessor(model_file=MODEL_PATH)
+    expected = [len(library.encode(text or "")) for text in texts]
+    assert list(TokenCounter(Pieces(MODEL_PATH)).count(texts)) == expected
+    monkeypatch.setattr(token_counts, "CHARACTERS_AT_ONCE", 50)
+    monkeypatch.setattr(token_counts, "UNITS_AT_ONCE", 3)
+    assert list(TokenCounter(Pieces(MODEL_PATH)).count(texts)) == expected
+
+
+def test_new_keys_are_made_together_and_old_ones_forgotten():
+    made = []
+
+    def lengths(keys):
+        made.append(sorted(keys))
+        return map(len, keys)
+
+    memory = Memory(lengths, size=8)
+    for keys in ({"a", "bb", "ccc"}, {"a", "d"}, {"a", "e"}, {"bb", "f", "g"}, {"a", "h"}):
+        memory.prepare(keys)
+        assert {key: memory[key] for key in keys} == {key: len(key) for key in keys}
+    assert made[:2] == [["a", "bb", "ccc"], ["d"]]
+    assert len(memory) <= 4
+
+
 def test_varied_segments_decode_to_the_texts(spark, odd):
     encoded = encode_varied(odd, MODEL_PATH, dropout=0.3).cache()
     assert {row.doc_id: row.text for row in decode_varied(encoded, MODEL_PATH).collect()} == {
