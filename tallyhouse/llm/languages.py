op1_language_id: score the new words of many texts together

Symptom: telling languages took over 600 CPU seconds per GB of documents, most of it in Python.
Evidence: in a profile of one process, most of the time went into cutting every new word into its letter runs and looking these up one by one, text by text.
Fix: the words of neighbouring texts are looked up together, and the letter runs of new words are cut and looked up with Arrow's string functions. Every run gets the same row of the model in the same order, so scores do not change by a bit.
Effect: at 0.6 GB of input CPU 760 -> 570 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 60 -> 42 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 5556 -> 4317 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 142 -> 97 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 0.6 GB of input CPU 302 -> 260 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -10,12 +10,13 @@ from __future__ import annotations
 import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,10 @@ _STARTS = [start for start, _ in SCRIPT_RANGES]
 _words = re.compile(r"[^\W\d_]+").findall
 _REMEMBERED_WORDS = 300_000
 _WORDS_AT_ONCE = 1_000_000
+_WORDS_LOOKED_UP_AT_ONCE = 100_000
 _WORDS_SCORED_AT_ONCE = 10_000
+# Longer words are few, and their runs are cut out word by word.
+_LONGEST_CUT_TOGETHER = 40
 
 
 def script_of(word: str) -> str:
@@ -66,11 +70,33 @@ class LanguageModel:
     runs: dict[str, int] = field(default_factory=dict)
     table: np.ndarray = field(default_factory=lambda: np.zeros((1, 0), np.float32))
 
+    def _rows(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in ``table`` of all runs of ``words``, word by word as ``_runs`` gives them, and where each word begins.
+
+        Runs at the same place of neighbouring words of one length are cut out together, so ``words`` are best sorted by length.
+        """
+        cut, shapes = [], []
+        for length, group in groupby(words, len):
+            alike = list(group)
+            if length > _LONGEST_CUT_TOGETHER:
+                cut.extend(pa.array(_runs(word)) for word in alike)
+                shapes.extend((len(runs), 1) for runs in cut[-len(alike):])
+                continue
+            spaced = pa.array([f" {word} " for word in alike])
+            runs = [pc.utf8_slice_codeunits(spaced, start, start + size)
+                    for size in range(2, LONGEST_RUN + 1) for start in range(length + 2 - size + 1)]
+            cut.extend(runs)
+            shapes.append((len(runs), len(alike)))
+        found = pc.index_in(pa.chunked_array(cut), value_set=pa.array(list(self.runs), pa.string())).fill_null(-1).to_numpy() + 1
+        parts = np.split(found, np.cumsum([runs * count for runs, count in shapes])[:-1])
+        rows = np.concatenate([part.reshape(shape).T.ravel() for part, shape in zip(parts, shapes)])
+        sizes = np.repeat(*np.transpose(shapes))
+        return rows, np.cumsum(sizes) - sizes
+
     def scores(self, words: list[str]) -> np.ndarray:
         """How well each word fits each language; languages that do not use its script are far behind."""
-        found = [[self.runs.get(run, 0) for run in _runs(word)] for word in words]
-        starts = np.concatenate(([0], np.cumsum(list(map(len, found)))[:-1]))
-        scores = np.add.reduceat(self.table[list(chain.from_iterable(found))], starts) / (LONGEST_RUN - 1)
+        rows, starts = self._rows(words)
+        scores = np.add.reduceat(self.table[rows], starts) / (LONGEST_RUN - 1)
         every = np.ones(len(self.languages), bool)
         candidates = np.array([self.scripts.get(script_of(word), every) for word in words])
         return np.where(candidates, scores, scores.min(axis=1, keepdims=True) - 4 * SWITCH_PENALTY)
@@ -108,28 +134,46 @@ class Labeller:
         self._scores = np.zeros((_REMEMBERED_WORDS, len(model.languages)), np.float32)
 
     def _word_scores(self, words: list[str]) -> np.ndarray:
-        places = self._places
-        if len(places) + len(words) > _REMEMBERED_WORDS:
-            places.clear()
         if len(words) > _REMEMBERED_WORDS:
             half = len(words) // 2
             return np.concatenate((self._word_scores(words[:half]), self._word_scores(words[half:])))
-        new = list(set(words).difference(places))
+        places = self._places
+        new = sorted(set(words).difference(places), key=len)
+        if len(places) + len(new) > _REMEMBERED_WORDS:
+            places.clear()
+            new = sorted(set(words), key=len)
         for start in range(0, len(new), _WORDS_SCORED_AT_ONCE):
             some = new[start:start + _WORDS_SCORED_AT_ONCE]
             self._scores[len(places):len(places) + len(some)] = self._model.scores(some)
             places.update(zip(some, range(len(places), len(places) + len(some))))
         return self._scores[list(map(places.__getitem__, words))]
 
-    def label(self, texts: list[str | None]) -> Iterator[tuple[str, float, list[dict]]]:
-        """For each text its language, the share of its letters in it, and its spans."""
+    def _scored(self, texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the lengths and the scores of its words; the words of neighbouring texts are looked up together."""
         waiting, size = [], 0
         for text in texts:
             words = _words((text or "").lower()) if self._model.languages else []
             # The pattern takes number signs such as ½ for letters; alone they make no text.
-            words = words if any(map(str.isalpha, chain.from_iterable(words))) else []
-            waiting.append((np.array(list(map(len, words)), np.int32), self._word_scores(words)))
-            size += len(words)
+            waiting.append(words if any(map(str.isalpha, chain.from_iterable(words))) else [])
+            size += len(waiting[-1])
+            if size >= _WORDS_LOOKED_UP_AT_ONCE:
+                yield from self._looked_up(waiting)
+                waiting, size = [], 0
+        yield from self._looked_up(waiting)
+
+    def _looked_up(self, texts: list[list[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        words = list(chain.from_iterable(texts))
+        ends = np.cumsum(list(map(len, texts)), dtype=np.int64)[:-1]
+        lengths = np.array(list(map(len, words)), np.int32)
+        # Without texts, splitting would still give one part.
+        return zip(np.split(lengths, ends), np.split(self._word_scores(words), ends)) if texts else iter(())
+
+    def label(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float, list[dict]]]:
+        """For each text its language, the share of its letters in it, and its spans."""
+        waiting, size = [], 0
+        for lengths, scores in self._scored(texts):
+            waiting.append((lengths, scores))
+            size += len(lengths)
             if size >= _WORDS_AT_ONCE:
                 yield from self._summaries(waiting)
                 waiting, size = [], 0

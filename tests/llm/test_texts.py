@@ -125,6 +125,33 @@ def test_languages_of_mixed_and_wordless_texts(spark):
     assert [(found[i].lang_pred, found[i].score) for i in (2, 3, 4, 5)] == [("und", 0.0), ("und", 0.0), ("en", 1.0), ("und", 0.0)]
 
 
+def test_labels_do_not_depend_on_which_texts_are_taken_together(monkeypatch):
+    model = languages.fit([("en", "the cat and the dog are with this man " * 9), ("de", "der hund und die katze sind bei dem mann " * 9),
+                           ("ru", "и это не так как было у нас " * 9)])
+    texts = [None, "", "½ 5 ²", "the man und die katze " * 5, "это не the dog", "a", "hund" * 50, "the cat и это не так"] * 3
+    together = list(languages.Labeller(model).label(texts))
+    assert list(languages.Labeller(model).label([])) == []
+    assert together == [found for text in texts for found in languages.Labeller(model).label([text])]
+    monkeypatch.setattr(languages, "_WORDS_LOOKED_UP_AT_ONCE", 7)
+    assert together == list(languages.Labeller(model).label(texts))
+
+
+def test_new_words_of_many_texts_are_scored_together(monkeypatch):
+    model = languages.fit([("en", "the cat and the dog " * 9), ("de", "der hund und die katze " * 9)])
+    asked, scores = [], languages.LanguageModel.scores
+    monkeypatch.setattr(languages.LanguageModel, "scores", lambda self, words: asked.append(sorted(words)) or scores(self, words))
+    assert len(list(languages.Labeller(model).label(["the cat", "the hund", "die katze"]))) == 3
+    assert asked == [["cat", "die", "hund", "katze", "the"]]
+
+
+def test_letter_runs_get_the_rows_of_the_model():
+    model = languages.fit([("en", "the cat and the dog " * 9), ("ru", "и это не так " * 9)])
+    words = ["a", "ж", "the", "dog", "этот", "cat" * 20, "it" * 30, "unseen"]
+    rows, starts = model._rows(words)
+    runs = [[f" {word} "[start:start + size] for size in (2, 3, 4) for start in range(len(word) + 3 - size)] for word in words]
+    assert [part.tolist() for part in np.split(rows, starts[1:])] == [[model.runs.get(run, 0) for run in some] for some in runs]
+
+
 def test_held_out_accuracy(spark):
     labels = spark.read.parquet(f"{scale('sf0.1')}/labels.parquet")
     truth = spark.read.parquet(f"{scale('sf0.1')}/documents.parquet").select("doc_id", "lang")
